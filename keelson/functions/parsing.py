@@ -36,7 +36,12 @@ WEEKDAY_NAMES_PT = (
     "Domingo",
 )
 
-_OUTER_WS = r"(?U)^\s+|\s+$"
+# White space removed from both ends of text: ASCII white space and the
+# Unicode space separators (the characters Java's ``(?U)\s`` matches).
+WHITE_SPACE = (
+    "\t\n\u000b\u000c\r \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
+    "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -45,7 +50,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space, Unicode spaces included."""
-    return F.regexp_replace(_col(c), _OUTER_WS, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def casefold_key(c: Column | str) -> Column:
@@ -70,21 +75,25 @@ def parse_order_timestamp(c: Column | str) -> Column:
     """
     s = strip_ws(c)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, ORDER_TIMESTAMP_PATTERN, i)
+    def part(pos: int, length: int) -> Column:
+        return F.substring(s, pos, length).cast("int")
+
+    has_time = F.length(s) == 19
 
-    def clock(i: int) -> Column:
-        return F.when(part(i) == "", F.lit(0)).otherwise(part(i).cast("int"))
+    def clock(pos: int) -> Column:
+        return F.when(has_time, part(pos, 2)).otherwise(F.lit(0))
 
+    # The pattern fixes every field's position, so one match validates the
+    # layout and plain substrings extract the fields.
     return F.when(
         s.rlike(ORDER_TIMESTAMP_PATTERN),
         F.try_make_timestamp_ntz(
-            part(1).cast("int"),
-            part(2).cast("int"),
-            part(3).cast("int"),
-            clock(4),
-            clock(5),
-            clock(6).cast("decimal(8,6)"),
+            part(1, 4),
+            part(6, 2),
+            part(9, 2),
+            clock(12),
+            clock(15),
+            clock(18).cast("decimal(8,6)"),
         ),
     )
 
