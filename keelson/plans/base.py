@@ -50,6 +50,16 @@ def lines_distinct(t: RetailTables) -> DataFrame:
     return t.derived("lines_distinct", build)
 
 
+def lines_any(t: RetailTables) -> DataFrame:
+    """Order lines as stored, repeats included.
+
+    For results that only depend on the set of (order, variant) links, such
+    as distinct purchase pairs or distinct categories, repeated rows change
+    nothing, so this skips the de-duplicating shuffle.
+    """
+    return t.order_items.select("id", "order_id", "product_variant_id", "quantity")
+
+
 def valid_orders(t: RetailTables, statuses: Sequence[str] = VALID_STATUSES) -> DataFrame:
     return orders_current(t).where(F.col("status").isin(*statuses))
 
@@ -74,12 +84,15 @@ def products_dim(t: RetailTables) -> DataFrame:
     return t.derived("products_dim", build)
 
 
-def valid_lines(t: RetailTables, statuses: Sequence[str] = VALID_STATUSES) -> DataFrame:
-    """Lines of valid current orders with the order's customer, date text and status."""
+def valid_lines(t: RetailTables, statuses: Sequence[str] = VALID_STATUSES, distinct: bool = True) -> DataFrame:
+    """Lines of valid current orders with the order's customer, date text and status.
+
+    ``distinct=False`` keeps repeated line rows (see :func:`lines_any`).
+    """
     orders = valid_orders(t, statuses).select(
         F.col("id").alias("order_id"), "customer_id", "placed_at", "status"
     )
-    return lines_distinct(t).join(orders, "order_id")
+    return (lines_distinct(t) if distinct else lines_any(t)).join(orders, "order_id")
 
 
 def lines_with_product(lines: DataFrame, t: RetailTables) -> DataFrame:

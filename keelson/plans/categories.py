@@ -92,7 +92,9 @@ WHERE up IS NULL OR up NOT IN (SELECT id FROM c)
 def category_rollup_units(spark: SparkSession, source: str | RetailTables) -> DataFrame:
     """Units and distinct lines per top-level category, descendants included."""
     t = RetailTables.of(spark, source)
-    tree = F.broadcast(resolve_tree(t.categories).select("category_id", "root_id", "root_name"))
+    tree = bounded_broadcast(
+        resolve_tree(t.categories).select("category_id", "root_id", "root_name"), DIMENSION_BROADCAST_ROWS
+    )
     lines = sales_lines(t, VALID_STATUSES).join(products_dim(t), F.col("product_id") == F.col("p_id"))
     return (
         lines.join(tree, "category_id")

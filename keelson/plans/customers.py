@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from keelson.functions import parse_decimal_text
 from keelson.plans import sqltext as q
-from keelson.plans.base import lines_distinct, lines_with_product, orders_current, products_dim
+from keelson.operators.sizing import bounded_broadcast
+from keelson.plans.base import (
+    DIMENSION_BROADCAST_ROWS,
+    lines_any,
+    lines_distinct,
+    lines_with_product,
+    orders_current,
+    products_dim,
+)
 from keelson.sources.tables import RetailTables
 
 
@@ -28,8 +36,9 @@ def _customer_tickets(t: RetailTables) -> DataFrame:
 def _customer_categories(t: RetailTables) -> DataFrame:
     """Distinct categories per customer over lines matched to a product.
 
-    Lines are joined to their order on ``order_id`` (both sides are already
-    hash-partitioned on it), then rolled up through broadcast dimension joins.
+    Lines are joined to their order on ``order_id`` without de-duplication
+    (repeated rows cannot change a distinct count), then rolled up through
+    broadcast dimension joins.
     The distinct count is planned with a partial aggregate on
     ``(customer_id, category_id)``, so a very large customer sends at most one
     row per category and partition through the shuffle.
@@ -37,7 +46,7 @@ def _customer_categories(t: RetailTables) -> DataFrame:
     orders = orders_current(t).where(F.col("customer_id").isNotNull()).select(
         F.col("id").alias("order_id"), "customer_id"
     )
-    lines = lines_distinct(t).join(orders, "order_id")
+    lines = lines_any(t).join(orders, "order_id")
     with_product = lines_with_product(lines, t)
     matched = with_product.join(products_dim(t), F.col("product_id") == F.col("p_id"))
     return matched.groupBy("customer_id").agg(F.count_distinct("category_id").alias("category_diversity"))
@@ -94,8 +103,9 @@ def cohort_top_category(
 ) -> DataFrame:
     """Category with the most units over all current orders of the top customers.
 
-    The cohort has at most ``top_n`` customers, so it is broadcast into a
-    semi-join; only the cohort's orders and lines reach the unit sum.
+    The cohort has at most ``top_n`` customers (a ``limit``), so it is
+    broadcast into a semi-join; only the cohort's orders and lines reach the
+    unit sum.
     """
     t = RetailTables.of(spark, source)
     cohort = top_diverse_customers(spark, t, min_categories, top_n).select("customer_id")
@@ -110,7 +120,7 @@ def cohort_top_category(
     per_category = (
         units.groupBy("category_id")
         .agg(F.sum(parse_decimal_text("quantity", 18, 3)).cast("decimal(38,3)").alias("total_quantity"))
-        .join(F.broadcast(categories), "category_id")
+        .join(bounded_broadcast(categories, DIMENSION_BROADCAST_ROWS), "category_id")
     )
     return per_category.orderBy(F.col("total_quantity").desc_nulls_last(), F.col("category_id").asc()).limit(1).select(
         "category_id", "category_name", "total_quantity"

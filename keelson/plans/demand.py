@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keelson.functions import casefold_key
+from keelson.functions import casefold_key, parse_decimal_text, parse_order_timestamp
 from keelson.operators.checks import DataCheckError
 from keelson.operators.series import fill_months, month_range, trailing_mean
 from keelson.operators.sizing import bounded_broadcast, bounded_collect
@@ -36,7 +36,7 @@ from keelson.plans.base import (
     sales_lines,
     valid_lines,
 )
-from keelson.functions import parse_decimal_text, parse_order_timestamp
+from keelson.session import checkpoint_root
 from keelson.sources.tables import RetailTables
 
 DEFAULT_PRODUCT_NAME = "Cabo de Amarração Trançado 12mm"
@@ -151,9 +151,24 @@ FROM named
 
 
 def _named_series(t: RetailTables, name: str, statuses: Sequence[str]) -> DataFrame:
-    lines = product_sales_lines(t.spark, t, name, statuses)
-    sums = lines.groupBy("month").agg(F.sum("quantity").alias("actual")).withColumn("_series", F.lit(1))
-    return fill_months(sums, ["_series"]).drop("_series")
+    """The named product's zero-filled series, checkpointed once per table set.
+
+    The series has one row per month, and the checks and the window that
+    follow all read it; checkpointing it to the shared checkpoint folder cuts
+    the lineage so the line scan and joins run once.
+    """
+
+    def build() -> DataFrame:
+        checkpoint_root(t.spark)
+        lines = product_sales_lines(t.spark, t, name, statuses)
+        sums = lines.groupBy("month").agg(F.sum("quantity").alias("actual")).withColumn("_series", F.lit(1))
+        return fill_months(sums, ["_series"]).drop("_series").checkpoint(eager=True)
+
+    return t.derived(f"named_series:{casefold_name(name)}:{','.join(statuses)}", build)
+
+
+def casefold_name(name: str) -> str:
+    return name.strip().casefold()
 
 
 def monthly_demand(

@@ -118,8 +118,9 @@ def clean_attribute_value(c: str = "value") -> F.Column:
 def variant_attributes_typed(spark: SparkSession, source: str | RetailTables) -> DataFrame:
     """Entry-attribute-value rows typed by the attribute's data type, with a validity flag."""
     t = RetailTables.of(spark, source)
-    attrs = F.broadcast(
-        t.attributes.select(F.col("id").alias("attribute_id"), F.col("name").alias("attribute_name"), "data_type")
+    attrs = bounded_broadcast(
+        t.attributes.select(F.col("id").alias("attribute_id"), F.col("name").alias("attribute_name"), "data_type"),
+        DIMENSION_BROADCAST_ROWS,
     )
     rows = t.variant_attribute_values.select("product_variant_id", "attribute_id", "value").distinct()
     clean = clean_attribute_value("value")

@@ -60,7 +60,7 @@ def build_interactions(t: RetailTables, statuses: Sequence[str] = VALID_STATUSES
     """
     assert_unique(t.product_variants, "id", "product_variants.id")
     assert_unique(t.products, "id", "products.id")
-    lines = lines_with_product(valid_lines(t, statuses), t)
+    lines = lines_with_product(valid_lines(t, statuses, distinct=False), t)
     pairs = lines.select("customer_id", "product_id").distinct()
     names = products_dim(t).select(F.col("p_id").alias("product_id"), "product_name")
     return pairs.join(names, "product_id").select(

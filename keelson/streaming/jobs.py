@@ -37,7 +37,8 @@ from keelson.operators.upsert import (
     state_rows,
     upsert_latest,
 )
-from keelson.plans.base import VALID_STATUSES
+from keelson.operators.sizing import bounded_broadcast
+from keelson.plans.base import DIMENSION_BROADCAST_ROWS, VALID_STATUSES
 from keelson.sources.csv_ingest import ensure_namespace, string_schema
 
 
@@ -327,10 +328,10 @@ def purchase_pairs_stream(
         lines = spark.table(lines_t).where(F.col(BUCKET).isin(their_buckets)).drop(BUCKET)
         pairs = (
             lines.join(valid, "order_id")
-            .join(F.broadcast(variants), F.col("product_variant_id") == F.col("variant_id"))
+            .join(bounded_broadcast(variants, DIMENSION_BROADCAST_ROWS), F.col("product_variant_id") == F.col("variant_id"))
             .select("customer_id", "product_id")
             .distinct()
-            .join(F.broadcast(products), "product_id")
+            .join(bounded_broadcast(products, DIMENSION_BROADCAST_ROWS), "product_id")
             .select("customer_id", "product_id", "product_name", F.lit(1).cast("int").alias("purchased"))
         )
         replace_groups(spark, pairs_t, "customer_id", affected, pairs, buckets)
