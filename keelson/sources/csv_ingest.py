@@ -15,13 +15,12 @@ written) leaves the table unchanged, and later files are not attempted.
 ``reload_directory`` instead replaces each table with its file's rows and
 records what it loaded, so re-running after a stop never loads a file twice.
 
-Files are listed through Spark's ``binaryFile`` source (metadata only), so
-the folder can live on any file system Spark can read.
+Files are listed through Hadoop's ``FileSystem`` (metadata only), so the
+folder can live on any file system Spark can read.
 """
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -47,7 +46,7 @@ class CsvFile:
     path: str
     name: str
     length: int
-    modified: object
+    modified: int  # milliseconds since the epoch
 
     @property
     def stem(self) -> str:
@@ -77,18 +76,22 @@ def _reader(spark: SparkSession, multi_line: bool = True):
 
 
 def list_csv_files(spark: SparkSession, folder: str) -> list[CsvFile]:
-    """``*.csv`` files of ``folder`` in file-name order; fails on a missing or empty folder."""
-    try:
-        listing = (
-            spark.read.format("binaryFile")
-            .option("pathGlobFilter", "*.csv")
-            .load(folder)
-            .select("path", "length", "modificationTime")
-            .collect()
-        )
-    except AnalysisException as exc:
-        raise IngestError(f"folder {folder!r} does not exist") from exc
-    files = [CsvFile(r["path"], os.path.basename(r["path"]), r["length"], r["modificationTime"]) for r in listing]
+    """``*.csv`` files of ``folder`` in file-name order; fails on a missing or empty folder.
+
+    The listing goes through Hadoop's ``FileSystem`` for the folder's scheme,
+    so it sees zero-byte files too (Spark's file sources skip them), and it
+    reads metadata only.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path) or not fs.getFileStatus(path).isDirectory():
+        raise IngestError(f"folder {folder!r} does not exist")
+    files = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isFile() and name.lower().endswith(".csv") and not name.startswith((".", "_")):
+            files.append(CsvFile(status.getPath().toString(), name, int(status.getLen()), int(status.getModificationTime())))
     if not files:
         raise IngestError(f"folder {folder!r} holds no CSV file")
     return sorted(files, key=lambda f: f.name)
@@ -278,7 +281,7 @@ def _ledger_name(namespace: str) -> str:
 def _read_ledger(spark: SparkSession, namespace: str) -> dict[str, tuple]:
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {_ledger_name(namespace)} "
-        "(table_name STRING, file_name STRING, length BIGINT, modified TIMESTAMP, row_count BIGINT) USING parquet"
+        "(table_name STRING, file_name STRING, length BIGINT, modified BIGINT, row_count BIGINT) USING parquet"
     )
     rows = spark.table(_ledger_name(namespace)).collect()
     return {r["table_name"]: (r["file_name"], r["length"], r["modified"], r["row_count"]) for r in rows}
@@ -322,7 +325,7 @@ def reload_directory(
         ledger[f.stem] = (f.name, f.length, f.modified, n)
         spark.createDataFrame(
             [(k, *v) for k, v in ledger.items()],
-            "table_name string, file_name string, length long, modified timestamp, row_count long",
+            "table_name string, file_name string, length long, modified long, row_count long",
         ).write.insertInto(_ledger_name(namespace), overwrite=True)
         result.append((f.stem, n))
     return spark.createDataFrame(result, "table_name string, row_count long")
