@@ -293,7 +293,9 @@ def purchase_pairs_stream(
         new_lines = batch.where(F.col("kind") == "line").select("id", "order_id", "product_variant_id")
         recorded = spark.table(affected_t).where(F.col("batch_id") == batch_id).limit(1).count() > 0
         if not recorded:
-            stored = state_rows(spark, orders_t)
+            ids = new_orders.select("id").unionByName(new_lines.select(F.col("order_id").alias("id"))).distinct()
+            touched = [r[0] for r in ids.select(bucket_of(["id"], buckets)).distinct().collect()]
+            stored = spark.table(orders_t).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
             old_customers = stored.join(new_orders.select("id"), "id", "left_semi").select("customer_id")
             line_customers = stored.join(new_lines.select(F.col("order_id").alias("id")), "id", "left_semi").select(
                 "customer_id"
