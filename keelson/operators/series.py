@@ -3,8 +3,8 @@
 A series is a long DataFrame ``(keys..., month, actual)``. Filling creates
 one row per month between each series' own first and last month (never
 beyond), with 0 where nothing was sold. The month axis of a series is
-generated from its bounds with ``sequence`` and joined back on
-``(keys, month)``, so the work is proportional to the number of series-months.
+generated from its bounds with ``sequence``, so the work is proportional to
+the number of series-months.
 """
 
 from __future__ import annotations
@@ -16,12 +16,22 @@ from pyspark.sql import functions as F
 
 
 def fill_months(sums: DataFrame, keys: Sequence[str], value: str = "actual") -> DataFrame:
-    """Zero-fill ``sums`` (keys, month, value) between each key's first and last month."""
+    """Zero-fill ``sums`` (keys, month, value) between each key's first and last month.
+
+    Each series is packed into one row holding a month -> value map (its size
+    is bounded by the calendar span, not by the data volume), and its month
+    axis is generated from its own bounds. ``sums`` is read once: no join of
+    the series back to its own bounds.
+    """
     keys = list(keys)
-    bounds = sums.groupBy(*keys).agg(F.min("month").alias("_lo"), F.max("month").alias("_hi"))
-    axis = bounds.select(*keys, F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    return axis.join(sums, keys + ["month"], "left").select(
-        *keys, "month", F.coalesce(F.col(value).cast("double"), F.lit(0.0)).alias(value)
+    packed = sums.groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct("month", value))).alias("_values"),
+        F.min("month").alias("_lo"),
+        F.max("month").alias("_hi"),
+    )
+    axis = packed.select(*keys, "_values", F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    return axis.select(
+        *keys, "month", F.coalesce(F.try_element_at("_values", F.col("month")).cast("double"), F.lit(0.0)).alias(value)
     )
 
 

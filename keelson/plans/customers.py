@@ -24,40 +24,37 @@ from keelson.plans.base import (
 from keelson.sources.tables import RetailTables
 
 
-def _customer_tickets(t: RetailTables) -> DataFrame:
-    cur = orders_current(t).where(F.col("customer_id").isNotNull())
-    return cur.groupBy("customer_id").agg(
-        F.round(F.try_divide(F.sum(parse_decimal_text("total", 18, 2)), F.count(parse_decimal_text("total", 18, 2))), 2)
-        .cast("decimal(18,2)")
-        .alias("avg_ticket")
-    )
-
-
-def _customer_categories(t: RetailTables) -> DataFrame:
-    """Distinct categories per customer over lines matched to a product.
-
-    Lines are joined to their order on ``order_id`` without de-duplication
-    (repeated rows cannot change a distinct count), then rolled up through
-    broadcast dimension joins.
-    The distinct count is planned with a partial aggregate on
-    ``(customer_id, category_id)``, so a very large customer sends at most one
-    row per category and partition through the shuffle.
+def customer_ticket_diversity(spark: SparkSession, source: str | RetailTables) -> DataFrame:
+    """Per customer: mean current-order total and distinct categories bought.
+
+    One pass over current orders: the lines are first reduced to one row per
+    order (its set of categories and how many lines matched a product, a
+    bounded per-order aggregate), joined to the order on ``order_id`` (both
+    sides are partitioned on it), then exploded so that each order carries
+    its total exactly once (on its first category row). The final aggregate
+    per customer plans the distinct count with a partial aggregate on
+    ``(customer_id, category_id)``, so a very large customer sends at most
+    one row per category and partition through the shuffle. Lines are not
+    de-duplicated: repeats change neither a set nor a "matched" flag.
     """
+    t = RetailTables.of(spark, source)
     orders = orders_current(t).where(F.col("customer_id").isNotNull()).select(
-        F.col("id").alias("order_id"), "customer_id"
+        F.col("id").alias("order_id"), "customer_id", parse_decimal_text("total", 18, 2).alias("total")
     )
-    lines = lines_any(t).join(orders, "order_id")
-    with_product = lines_with_product(lines, t)
-    matched = with_product.join(products_dim(t), F.col("product_id") == F.col("p_id"))
-    return matched.groupBy("customer_id").agg(F.count_distinct("category_id").alias("category_diversity"))
-
-
-def customer_ticket_diversity(spark: SparkSession, source: str | RetailTables) -> DataFrame:
-    """Per customer: mean current-order total and distinct categories bought."""
-    t = RetailTables.of(spark, source)
-    return _customer_tickets(t).join(_customer_categories(t), "customer_id").select(
-        "customer_id", "avg_ticket", "category_diversity"
+    matched = lines_with_product(lines_any(t), t).join(products_dim(t), F.col("product_id") == F.col("p_id"))
+    per_order = matched.groupBy("order_id").agg(
+        F.collect_set("category_id").alias("categories"), F.count(F.lit(1)).alias("matched")
+    )
+    rows = orders.join(per_order, "order_id", "left").select(
+        "customer_id", "total", "matched", F.posexplode_outer("categories").alias("pos", "category_id")
+    )
+    order_total = F.when(F.col("pos").isNull() | (F.col("pos") == 0), F.col("total"))
+    per_customer = rows.groupBy("customer_id").agg(
+        F.round(F.try_divide(F.sum(order_total), F.count(order_total)), 2).cast("decimal(18,2)").alias("avg_ticket"),
+        F.count_distinct("category_id").alias("category_diversity"),
+        F.max("matched").alias("_matched"),
     )
+    return per_customer.where(F.col("_matched") > 0).select("customer_id", "avg_ticket", "category_diversity")
 
 
 CUSTOMER_TICKET_DIVERSITY_SQL = f"""

@@ -131,24 +131,30 @@ FROM d GROUP BY weekday_number, weekday_name ORDER BY avg_daily_sales, weekday_n
 def daily_sales_by_channel_filled(spark: SparkSession, source: str | RetailTables) -> DataFrame:
     """Daily revenue and order count per normalised channel, zero-filled.
 
-    Channels are trimmed and lower-cased (null becomes ``unknown``). The grid
-    of channels times days is generated per channel from the literal calendar
-    bounds, then left-joined to the per-day sums.
+    Channels are trimmed and lower-cased (null becomes ``unknown``). Each
+    channel's daily sums are packed into one row (a date -> sums map, bounded
+    by the calendar span), and its full day axis is generated from the literal
+    calendar bounds, so current orders are computed once.
     """
     t = RetailTables.of(spark, source)
     lo, hi = calendar_bounds(t)
     cur = _current_sales(t).withColumn("channel", normalize_channel("channel"))
-    sales = cur.groupBy("date", "channel").agg(F.sum("total").alias("sales"), F.count(F.lit(1)).alias("n"))
-    channels = cur.select("channel").distinct()
+    daily = cur.groupBy("channel", "date").agg(F.sum("total").alias("sales"), F.count(F.lit(1)).alias("n"))
+    packed = daily.groupBy("channel").agg(
+        F.map_from_entries(
+            F.collect_list(F.when(F.col("date").isNotNull(), F.struct("date", F.struct("sales", "n"))))
+        ).alias("_days")
+    )
     if lo is None or hi is None:
-        grid = channels.select(F.lit(None).cast("date").alias("date"), "channel").where(F.lit(False))
+        grid = packed.select(F.lit(None).cast("date").alias("date"), "channel", "_days").where(F.lit(False))
     else:
-        grid = channels.select(F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("date"), "channel")
-    return grid.join(sales, ["date", "channel"], "left").select(
+        grid = packed.select(F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("date"), "channel", "_days")
+    day = F.try_element_at("_days", F.col("date"))
+    return grid.select(
         "date",
         "channel",
-        F.coalesce("sales", F.lit(0)).cast("decimal(38,2)").alias("daily_sales"),
-        F.coalesce("n", F.lit(0)).cast("long").alias("orders"),
+        F.coalesce(day.getField("sales"), F.lit(0)).cast("decimal(38,2)").alias("daily_sales"),
+        F.coalesce(day.getField("n"), F.lit(0)).cast("long").alias("orders"),
     )
 
 
