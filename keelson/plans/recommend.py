@@ -284,6 +284,12 @@ def _buyer_cells(pairs: DataFrame) -> DataFrame:
     return pairs.where(F.col("customer_id").isNotNull()).select("customer_id", "product_id").distinct()
 
 
+def _stored_cells(pairs: DataFrame) -> DataFrame:
+    """Buyer cells written once to the shared checkpoint folder; every later step reads them."""
+    checkpoint_root(pairs.sparkSession)
+    return _buyer_cells(pairs).checkpoint(eager=True)
+
+
 def co_buyer_pair_counts(
     spark: SparkSession,
     source: str | RetailTables,
@@ -291,8 +297,8 @@ def co_buyer_pair_counts(
     heavy_threshold: int = 256,
 ) -> DataFrame:
     """Customers who bought both products, for every pair ``product_a < product_b``."""
-    cells = _buyer_cells(_pairs(spark, source, interactions))
-    counts = cooccurrence_counts(cells, "customer_id", "product_id", heavy_threshold=heavy_threshold)
+    cells = _stored_cells(_pairs(spark, source, interactions))
+    counts = cooccurrence_counts(cells, "customer_id", "product_id", heavy_threshold=heavy_threshold, checkpointed=True)
     return counts.select(
         F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"), F.col("together").alias("co_buyers")
     )
@@ -305,10 +311,12 @@ FROM i a JOIN i b ON a.customer_id = b.customer_id AND a.product_id < b.product_
 """
 
 
-def similarity_from_pairs(cells: DataFrame, heavy_threshold: int = 256) -> DataFrame:
+def similarity_from_pairs(cells: DataFrame, heavy_threshold: int = 256, checkpointed: bool = False) -> DataFrame:
     """Symmetric cosine table with the diagonal, from distinct buyer cells."""
     buyers = bounded_broadcast(buyer_counts(cells), DIMENSION_BROADCAST_ROWS)
-    counts = cooccurrence_counts(cells, "customer_id", "product_id", heavy_threshold=heavy_threshold)
+    counts = cooccurrence_counts(
+        cells, "customer_id", "product_id", heavy_threshold=heavy_threshold, checkpointed=checkpointed
+    )
     ba = buyers.select(F.col("product_id").alias("item_a"), F.col("buyers").alias("buyers_a"))
     bb = buyers.select(F.col("product_id").alias("item_b"), F.col("buyers").alias("buyers_b"))
     scored = counts.join(ba, "item_a").join(bb, "item_b").select(
@@ -327,8 +335,8 @@ def product_similarity(
     heavy_threshold: int = 256,
 ) -> DataFrame:
     """Cosine similarity of buyer vectors for every ordered pair sharing a buyer, diagonal included."""
-    cells = _buyer_cells(_pairs(spark, source, interactions))
-    return similarity_from_pairs(cells, heavy_threshold)
+    cells = _stored_cells(_pairs(spark, source, interactions))
+    return similarity_from_pairs(cells, heavy_threshold, checkpointed=True)
 
 
 PRODUCT_SIMILARITY_SQL = f"""
@@ -479,8 +487,8 @@ def similar_products_all(
     the number of products.
     """
     pairs = _pairs(spark, source, interactions)
-    cells = _buyer_cells(pairs)
-    sims = similarity_from_pairs(cells, heavy_threshold).where(F.col("product_id") != F.col("other_id"))
+    cells = _stored_cells(pairs)
+    sims = similarity_from_pairs(cells, heavy_threshold, checkpointed=True).where(F.col("product_id") != F.col("other_id"))
     order = [F.round("similarity", RANK_DIGITS).desc(), F.col("other_id").asc()]
     by_target = Window.partitionBy("product_id").orderBy(*order)
     positive = sims.withColumn("rank", F.row_number().over(by_target)).where(F.col("rank") <= top_n).drop("rank")
