@@ -24,7 +24,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from keelson.functions import casefold_key, lower_key
 from keelson.operators.checks import DataCheckError, assert_columns, assert_unique
@@ -40,6 +39,7 @@ from keelson.plans.base import (
 )
 from keelson.session import checkpoint_root, scratch_path
 from keelson.sources.tables import RetailTables
+from keelson.sources.versions import latest_run_path, new_run_path
 
 INTERACTION_SCHEMA = "customer_id long, product_id long, product_name string, purchased int"
 DEFAULT_TARGET = 1
@@ -68,26 +68,35 @@ def build_interactions(t: RetailTables, statuses: Sequence[str] = VALID_STATUSES
     )
 
 
-def save_interactions(pairs: DataFrame, path: str) -> None:
-    """Write pairs as a CSV folder with a header row, replacing earlier output."""
+def save_interactions(pairs: DataFrame, path: str) -> str:
+    """Write pairs as CSV with a header row into a new run folder under ``path``.
+
+    The new run becomes the saved output (readers take the latest complete
+    run); earlier runs are not deleted. Returns the run folder.
+    """
+    run = new_run_path(path)
     (
-        pairs.write.mode("overwrite")
+        pairs.write.mode("errorifexists")
         .option("header", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
+        .csv(run)
     )
+    return run
 
 
 def read_interactions(spark: SparkSession, path: str) -> DataFrame:
-    """Read saved pairs; raises ``AnalysisException`` when nothing is saved there."""
+    """Read the latest saved pairs under ``path``; raises ``FileNotFoundError`` when none are saved."""
+    run = latest_run_path(spark, path)
+    if run is None:
+        raise FileNotFoundError(f"no saved purchase pairs under {path!r}")
     return (
         spark.read.schema(INTERACTION_SCHEMA)
         .option("header", True)
         .option("escape", '"')
         .option("multiLine", True)
-        .csv(path)
+        .csv(run)
     )
 
 
@@ -135,10 +144,8 @@ def interactions_reuse_or_build(
     path = output_path or _default_interactions_path(spark, source)
     if not refresh:
         try:
-            saved = read_interactions(spark, path)
-            saved.limit(1).collect()
-            return saved
-        except AnalysisException:
+            return read_interactions(spark, path)
+        except FileNotFoundError:
             pass
     return purchase_interactions(spark, source, path)
 

@@ -20,6 +20,7 @@ from keelson.plans import sqltext as q
 from keelson.plans.base import orders_current
 from keelson.session import checkpoint_root, scratch_path
 from keelson.sources.tables import RetailTables
+from keelson.sources.versions import new_run_path
 
 ORDER_MONEY_COLUMNS = ("subtotal", "discount_amount", "total")
 
@@ -32,13 +33,14 @@ def _first_unreadable(checks: list[tuple[str, F.Column]]) -> F.Column:
 
 
 def _write_pair(flagged: DataFrame, typed_cols: list, raw_cols: list, out_dir: str, name: str) -> DataFrame:
+    """Write typed and quarantined rows as new runs of ``<out_dir>/<name>`` and ``<name>_quarantine``."""
     checkpoint_root(flagged.sparkSession)
     flagged = flagged.checkpoint(eager=True)
-    good_path = os.path.join(out_dir, name)
-    bad_path = os.path.join(out_dir, f"{name}_quarantine")
-    flagged.where(F.col("unreadable_column").isNull()).select(*typed_cols).write.mode("overwrite").parquet(good_path)
+    good_path = new_run_path(os.path.join(out_dir, name))
+    bad_path = new_run_path(os.path.join(out_dir, f"{name}_quarantine"))
+    flagged.where(F.col("unreadable_column").isNull()).select(*typed_cols).write.mode("errorifexists").parquet(good_path)
     flagged.where(F.col("unreadable_column").isNotNull()).select(*raw_cols, "unreadable_column").write.mode(
-        "overwrite"
+        "errorifexists"
     ).parquet(bad_path)
     return flagged.sparkSession.read.parquet(good_path)
 
@@ -48,8 +50,9 @@ def staging_orders_typed(
 ) -> DataFrame:
     """Typed current orders; unreadable date or money rows go to ``orders_quarantine``.
 
-    Writes ``<output_dir>/orders`` and ``<output_dir>/orders_quarantine`` as
-    Parquet and returns the typed table as written.
+    Writes a new run of ``<output_dir>/orders`` and of
+    ``<output_dir>/orders_quarantine`` as Parquet (see
+    :mod:`keelson.sources.versions`) and returns the typed table as written.
     """
     t = RetailTables.of(spark, source)
     out_dir = output_dir or scratch_path(spark, "staging")
