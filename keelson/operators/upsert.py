@@ -91,41 +91,6 @@ def overwrite_partitions(spark: SparkSession, table: str, rows: DataFrame) -> No
         spark.conf.set(conf_key, previous)
 
 
-def replace_groups(
-    spark: SparkSession,
-    table: str,
-    group_col: str,
-    groups: DataFrame,
-    rows: DataFrame,
-    buckets: int = 64,
-) -> None:
-    """Replace every row of ``table`` whose ``group_col`` is in ``groups`` by ``rows``.
-
-    The table is bucketed on ``group_col``; only the buckets of the listed
-    groups are rewritten. Null is a group like any other.
-    """
-    checkpoint_root(spark)
-    target = spark.table(table)
-    cols = [c for c in target.columns if c != BUCKET]
-    keys = groups.select(F.col(group_col).alias("_g")).distinct().withColumn(BUCKET, bucket_of(["_g"], buckets)).checkpoint(eager=True)
-    touched = [r[0] for r in keys.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    stored = target.where(F.col(BUCKET).isin(touched))
-    kept = stored.join(keys.select("_g"), stored[group_col].eqNullSafe(F.col("_g")), "left_anti")
-    fresh = rows.select(*cols).withColumn(BUCKET, bucket_of([group_col], buckets))
-    merged = kept.select(*cols, BUCKET).unionByName(fresh).checkpoint(eager=True)
-    if merged.limit(1).count() == 0:
-        # Every row of the touched buckets is gone: write the buckets empty.
-        for b in touched:
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({BUCKET} = {int(b)})")
-        return
-    emptied = set(touched) - {r[0] for r in merged.select(BUCKET).distinct().collect()}
-    overwrite_partitions(spark, table, merged)
-    for b in emptied:
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({BUCKET} = {int(b)})")
-
-
 def state_rows(spark: SparkSession, table: str) -> DataFrame:
     """The table without its bucket column."""
     return spark.table(table).drop(BUCKET)

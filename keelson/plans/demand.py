@@ -44,9 +44,6 @@ FIRST_TEST_MONTH = "2026-01"
 LAST_TEST_MONTH = "2026-03"
 WINDOW = 3
 
-# A single series has one row per month; far below this bound.
-_SERIES_ROWS_BOUND = 100_000
-
 
 def _matching_products(t: RetailTables, name: str) -> DataFrame:
     return t.products.where(casefold_key("name") == casefold_key(F.lit(name))).select(

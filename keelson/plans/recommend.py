@@ -536,10 +536,13 @@ def recommendation_report(
     refresh: bool = False,
 ) -> DataFrame:
     """End-to-end run: reuse or build pairs, check them, resolve the target, rank its neighbours."""
-    pairs = interactions_reuse_or_build(spark, source, output_path, refresh)
+    t = RetailTables.of(spark, source)
+    assert_unique(t.product_variants, "id", "product_variants.id")
+    assert_unique(t.products, "id", "products.id")
+    pairs = interactions_reuse_or_build(spark, t, output_path, refresh)
     assert_binary(pairs)
     if isinstance(target, str):
-        target = resolve_product(spark, source, target, interactions=pairs).first()["product_id"]
+        target = resolve_product(spark, t, target, interactions=pairs).first()["product_id"]
     return rank_neighbours(pairs, int(target), top_n)
 
 

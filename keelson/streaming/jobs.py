@@ -33,7 +33,6 @@ from keelson.operators.upsert import (
     bucket_of,
     create_state_table,
     overwrite_partitions,
-    replace_groups,
     state_rows,
     upsert_latest,
 )
@@ -207,7 +206,7 @@ def daily_sales_view(spark: SparkSession, deltas_table: str) -> DataFrame:
 
 ORDER_STATE_COLUMNS = "id bigint, customer_id bigint, status string, updated_at timestamp_ntz"
 LINE_STATE_COLUMNS = "id bigint, order_id bigint, product_variant_id bigint"
-PAIR_COLUMNS = "customer_id bigint, product_id bigint, product_name string, purchased int"
+SUPPORT_COLUMNS = "customer_id bigint, product_id bigint, support bigint, is_marker boolean"
 EVENT_SCHEMA = (
     "kind string, id long, customer_id long, status string, updated_at timestamp_ntz, order_id long, product_variant_id long"
 )
@@ -240,13 +239,12 @@ def line_events(lines: DataFrame) -> DataFrame:
 
 
 def create_pair_tables(spark: SparkSession, prefix: str, location: str) -> dict[str, str]:
-    """Tables of the incremental pair job: order state, lines, pairs, affected customers."""
-    names = {k: f"{prefix}_{k}" for k in ("orders", "lines", "pairs", "affected")}
+    """Tables of the incremental pair job: order state, lines, and signed support deltas."""
+    names = {k: f"{prefix}_{k}" for k in ("orders", "lines", "deltas")}
     for key, cols, part in (
         ("orders", ORDER_STATE_COLUMNS, f"`{BUCKET}` INT"),
         ("lines", LINE_STATE_COLUMNS, f"`{BUCKET}` INT"),
-        ("pairs", PAIR_COLUMNS, f"`{BUCKET}` INT"),
-        ("affected", "customer_id bigint, is_marker boolean", "batch_id bigint"),
+        ("deltas", SUPPORT_COLUMNS, "batch_id bigint"),
     ):
         part_col = part.split()[0]
         spark.sql(
@@ -256,6 +254,12 @@ def create_pair_tables(spark: SparkSession, prefix: str, location: str) -> dict[
     return names
 
 
+def _support(lines: DataFrame, orders: DataFrame, sign: int, statuses: Sequence[str]) -> DataFrame:
+    """``customer_id, product_variant_id, support``: +-1 per line of a valid order."""
+    valid = orders.where(F.col("status").isin(*statuses)).select(F.col("id").alias("order_id"), "customer_id")
+    return lines.join(valid, "order_id").select("customer_id", "product_variant_id", F.lit(sign).alias("support"))
+
+
 def purchase_pairs_stream(
     events: DataFrame,
     tables: dict[str, str],
@@ -266,76 +270,90 @@ def purchase_pairs_stream(
     buckets: int = 64,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep distinct ``(customer_id, product_id)`` pairs of valid current orders up to date.
+    """Keep the support of every ``(customer_id, product_id)`` purchase pair up to date.
 
     ``events`` is the union of :func:`order_events` and :func:`line_events`
-    streams. Each micro-batch:
-
-    1. records the customers it affects (the customers of the orders' stored
-       and new versions, and of the orders its lines belong to) in the
-       ``batch_id`` partition of the affected table, unless already recorded;
-    2. upserts order versions (latest ``updated_at`` wins) and inserts lines
-       (bucketed by order id, so an order's lines share its bucket); a line
-       may arrive before its order and simply waits in the line table;
-    3. recomputes the pairs of the affected customers from the stored orders
-       and lines and replaces their rows in the pair table.
-
-    A pair whose only supporting order turns invalid disappears in step 3.
+    streams. The support of a pair is the number of stored lines of valid
+    current orders linking the customer to the product; a pair exists while
+    its support is positive. Each micro-batch writes the signed change of
+    support it causes into its ``batch_id`` partition of the delta table:
+
+    * an order whose version changes retracts its old version's lines (old
+      customer, if the old status was valid) and adds them under the new
+      version (new customer, if the new status is valid);
+    * a new line adds one under its order's current version; a line that
+      arrives before its order waits in the line table and is counted when
+      the order arrives.
+
+    Only the hash buckets of the orders in the batch are read (lines are
+    bucketed by order id, so an order's lines share its bucket): the work of
+    a batch is proportional to the batch and the lines of the orders it
+    changes, never to a customer's whole history. The deltas are written
+    before the order and line state is upserted; a replayed batch finds its
+    partition and only repeats the idempotent upserts.
     """
-    variants = variants.select(F.col("id").alias("variant_id"), "product_id")
-    products = products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
+    variant_products = variants.select(F.col("id").alias("product_variant_id"), "product_id").join(
+        products.select(F.col("id").alias("product_id")), "product_id", "left_semi"
+    )
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        orders_t, lines_t, pairs_t, affected_t = (tables[k] for k in ("orders", "lines", "pairs", "affected"))
+        orders_t, lines_t, deltas_t = (tables[k] for k in ("orders", "lines", "deltas"))
         batch = batch.checkpoint(eager=True)
-        new_orders = batch.where(F.col("kind") == "order").select("id", "customer_id", "status", "updated_at")
-        new_lines = batch.where(F.col("kind") == "line").select("id", "order_id", "product_variant_id")
-        recorded = spark.table(affected_t).where(F.col("batch_id") == batch_id).limit(1).count() > 0
-        if not recorded:
+        new_orders = latest_per_key(
+            batch.where(F.col("kind") == "order").select("id", "customer_id", "status", "updated_at"), "id", "updated_at"
+        )
+        new_lines = batch.where(F.col("kind") == "line").select("id", "order_id", "product_variant_id").dropDuplicates(["id"])
+        done = spark.table(deltas_t).where(F.col("batch_id") == batch_id).limit(1).count() > 0
+        if not done:
             ids = new_orders.select("id").unionByName(new_lines.select(F.col("order_id").alias("id"))).distinct()
             touched = [r[0] for r in ids.select(bucket_of(["id"], buckets)).distinct().collect()]
-            stored = spark.table(orders_t).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-            old_customers = stored.join(new_orders.select("id"), "id", "left_semi").select("customer_id")
-            line_customers = stored.join(new_lines.select(F.col("order_id").alias("id")), "id", "left_semi").select(
-                "customer_id"
+            stored_orders = spark.table(orders_t).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+            stored_lines = spark.table(lines_t).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+            n, o = new_orders.alias("n"), stored_orders.alias("o")
+            changed = n.join(o, F.col("n.id") == F.col("o.id"), "left").where(
+                F.col("o.id").isNull() | (F.col("n.updated_at") > F.col("o.updated_at"))
             )
-            affected = (
-                old_customers.unionByName(new_orders.select("customer_id"))
-                .unionByName(line_customers)
-                .distinct()
-                .select("customer_id", F.lit(False).alias("is_marker"), F.lit(batch_id).cast("long").alias("batch_id"))
+            old_versions = changed.where(F.col("o.id").isNotNull()).select("o.*")
+            new_versions = changed.select("n.*")
+            current = stored_orders.join(new_versions.select("id"), "id", "left_anti").unionByName(new_versions)
+            fresh_lines = new_lines.join(stored_lines.select("id"), "id", "left_anti")
+            deltas = (
+                _support(stored_lines, old_versions, -1, statuses)
+                .unionByName(_support(stored_lines, new_versions, 1, statuses))
+                .unionByName(_support(fresh_lines, current, 1, statuses))
+                .join(variant_products, "product_variant_id")
+                .groupBy("customer_id", "product_id")
+                .agg(F.sum("support").cast("long").alias("support"))
+                .where(F.col("support") != 0)
+                .select("customer_id", "product_id", "support", F.lit(False).alias("is_marker"))
             )
-            # A marker row keeps the partition even when nobody is affected.
+            # A marker row records the batch even when it changes no support.
             marker = spark.range(1).select(
                 F.lit(None).cast("long").alias("customer_id"),
+                F.lit(None).cast("long").alias("product_id"),
+                F.lit(0).cast("long").alias("support"),
                 F.lit(True).alias("is_marker"),
-                F.lit(batch_id).cast("long").alias("batch_id"),
             )
-            overwrite_partitions(spark, affected_t, affected.unionByName(marker))
+            overwrite_partitions(
+                spark, deltas_t, deltas.unionByName(marker).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            )
         upsert_latest(spark, orders_t, new_orders, "id", "updated_at", buckets)
         upsert_latest(spark, lines_t, new_lines, "id", None, buckets, bucket_cols=["order_id"])
 
-        affected = (
-            spark.table(affected_t)
-            .where((F.col("batch_id") == batch_id) & ~F.col("is_marker"))
-            .select("customer_id")
-            .distinct()
-        )
-        affected = affected.checkpoint(eager=True)
-        orders = state_rows(spark, orders_t)
-        their_orders = orders.join(affected, orders["customer_id"].eqNullSafe(affected["customer_id"]), "left_semi")
-        their_buckets = [r[0] for r in their_orders.select(bucket_of(["id"], buckets)).distinct().collect()]
-        valid = their_orders.where(F.col("status").isin(*statuses)).select(F.col("id").alias("order_id"), "customer_id")
-        lines = spark.table(lines_t).where(F.col(BUCKET).isin(their_buckets)).drop(BUCKET)
-        pairs = (
-            lines.join(valid, "order_id")
-            .join(bounded_broadcast(variants, DIMENSION_BROADCAST_ROWS), F.col("product_variant_id") == F.col("variant_id"))
-            .select("customer_id", "product_id")
-            .distinct()
-            .join(bounded_broadcast(products, DIMENSION_BROADCAST_ROWS), "product_id")
-            .select("customer_id", "product_id", "product_name", F.lit(1).cast("int").alias("purchased"))
-        )
-        replace_groups(spark, pairs_t, "customer_id", affected, pairs, buckets)
+    return _start(events, checkpoint, batch_fn, available_now, f"pairs_{tables['deltas']}")
 
-    return _start(events, checkpoint, batch_fn, available_now, f"pairs_{tables['pairs']}")
+
+def purchase_pairs_view(spark: SparkSession, tables: dict[str, str], products: DataFrame) -> DataFrame:
+    """Current purchase pairs: every pair whose summed support is positive, with the product name."""
+    support = (
+        spark.table(tables["deltas"])
+        .where(~F.col("is_marker"))
+        .groupBy("customer_id", "product_id")
+        .agg(F.sum("support").alias("support"))
+        .where(F.col("support") > 0)
+    )
+    names = products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
+    return support.join(bounded_broadcast(names, DIMENSION_BROADCAST_ROWS), "product_id").select(
+        "customer_id", "product_id", "product_name", F.lit(1).cast("int").alias("purchased")
+    )

@@ -71,3 +71,48 @@ def test_upsert_is_idempotent(spark):
     rows = state_rows(spark, table)
     assert rows.count() == 50
     assert rows.where("id = 3").first().status == "paid"
+
+
+def test_purchase_pairs_follow_order_versions(spark):
+    work = tempfile.mkdtemp()
+    order_landing, line_landing = os.path.join(work, "orders"), os.path.join(work, "lines")
+    os.makedirs(order_landing)
+    os.makedirs(line_landing)
+    line_schema = "id long, order_id long, product_variant_id long"
+    orders_stream = spark.readStream.schema(SCHEMA).parquet(order_landing)
+    lines_stream = spark.readStream.schema(line_schema).parquet(line_landing)
+    events = jobs.order_events(orders_stream).unionByName(jobs.line_events(lines_stream))
+    tables = jobs.create_pair_tables(spark, f"pp_{uuid.uuid4().hex[:8]}", os.path.join(work, "tables"))
+    variants = spark.createDataFrame([(1, 10), (2, 20)], "id long, product_id long")
+    products = spark.createDataFrame([(10, "Remo"), (20, "Boia")], "id long, name string")
+
+    def drop_lines(rows):
+        staging = tempfile.mkdtemp()
+        spark.createDataFrame(rows, line_schema).coalesce(1).write.mode("overwrite").parquet(os.path.join(staging, "out"))
+        for f in os.listdir(os.path.join(staging, "out")):
+            if f.endswith(".parquet"):
+                shutil.move(os.path.join(staging, "out", f), os.path.join(line_landing, f"{uuid.uuid4().hex}.parquet"))
+
+    def run():
+        jobs.purchase_pairs_stream(events, tables, variants, products, os.path.join(work, "ck")).awaitTermination()
+
+    def pairs():
+        return sorted((r.customer_id, r.product_id) for r in jobs.purchase_pairs_view(spark, tables, products).collect())
+
+    # Lines of order 1 arrive before the order; order 2 is paid.
+    drop_lines([(1, 1, 1), (2, 1, 2), (3, 2, 2)])
+    _drop(spark, [_row(2, "paid", "5.00", 5, 1)], order_landing)
+    run()
+    assert pairs() == [(1, 20)]
+    # Order 1 arrives paid; order 2 turns cancelled; a line repeats.
+    _drop(spark, [_row(1, "paid", "5.00", 5, 1), _row(2, "cancelled", "5.00", 5, 2)], order_landing)
+    drop_lines([(3, 2, 2)])
+    run()
+    assert pairs() == [(1, 10), (1, 20)]
+    # A later version of order 1 moves it to customer 9.
+    moved = list(_row(1, "paid", "5.00", 5, 3))
+    moved[3] = 9
+    _drop(spark, [tuple(moved)], order_landing)
+    run()
+    run()
+    assert pairs() == [(9, 10), (9, 20)]
