@@ -19,6 +19,22 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+# Target size of one shuffle partition and of one file split: large enough
+# to keep task overhead small, small enough to sort and aggregate in memory
+# without heavy spilling on a typical 4-8 GB executor core slot.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def shuffle_partitions_for(shuffle_bytes: int, partition_bytes: int = PARTITION_BYTES, minimum: int = 8) -> int:
+    """Shuffle partitions for a job expected to shuffle ``shuffle_bytes``.
+
+    At 100 TB of input with a few TB shuffled by the largest join, this gives
+    tens of thousands of partitions; adaptive execution then coalesces the
+    small ones and splits skewed ones at run time.
+    """
+    return max(minimum, -(-int(shuffle_bytes) // partition_bytes))
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "keelson",
@@ -28,7 +44,10 @@ def build_session(
     """Return a session with adaptive execution on and the UI off.
 
     ``shuffle_partitions`` defaults to Spark's own value; on a cluster size it
-    so that one shuffle partition holds roughly 128-256 MB.
+    with :func:`shuffle_partitions_for` so one shuffle partition holds about
+    ``PARTITION_BYTES``. Adaptive execution coalesces partitions towards the
+    same advisory size and splits skewed join partitions; file splits are
+    capped at the same size.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -37,7 +56,9 @@ def build_session(
         "spark.ui.enabled": "false",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES),
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.ansi.enabled": "true",
     }
