@@ -1,4 +1,4 @@
-"""Fragments of reference SQL (DuckDB dialect) used to state query results.
+"""Fragments of plain SQL (DuckDB dialect) used to state query results.
 
 The reports keep a plain-SQL statement of what they return next to their
 DataFrame code; tests run that SQL with DuckDB over the same Parquet tables

@@ -1,4 +1,4 @@
-"""The reference project's unit tests and published forecast, restated on Spark."""
+"""Small worked examples: binary matrix, identical buyer vectors, ranking, a moving-average backtest."""
 
 from __future__ import annotations
 
@@ -41,7 +41,7 @@ def test_target_is_excluded_and_best_neighbour_first(spark):
     assert 1 not in [r.product_id for r in ranked]
 
 
-def test_published_forecast_and_mae(spark):
+def test_moving_average_example_and_mae(spark):
     months = [dt.date(2025, 10, 1), dt.date(2025, 11, 1), dt.date(2025, 12, 1), dt.date(2026, 1, 1), dt.date(2026, 2, 1), dt.date(2026, 3, 1)]
     series = spark.createDataFrame([(1, m, float(a)) for m, a in zip(months, [25, 54, 19, 76, 55, 51])], "k int, month date, actual double")
     rows = demand.backtest_series(series, ["k"], months[3:], 3).orderBy("month").collect()
