@@ -287,29 +287,47 @@ REFERENCES = (
 PARENT_KEYS_BROADCAST_ROWS = 5_000_000
 
 
-def dangling_references(child: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
-    """``dangling_rows, dangling_keys, null_rows`` of one reference, in one pass over the child."""
-    found = parent_keys.select(F.col("id").alias("_ref")).distinct().withColumn("_found", F.lit(True))
-    joined = child.select(F.col(column).alias("_ref")).join(
-        bounded_broadcast(found, PARENT_KEYS_BROADCAST_ROWS), "_ref", "left"
-    )
-    dangling = F.col("_ref").isNotNull() & F.col("_found").isNull()
-    return joined.agg(
-        F.sum(F.when(dangling, 1).otherwise(0)).cast("long").alias("dangling_rows"),
-        F.count_distinct(F.when(dangling, F.col("_ref"))).alias("dangling_keys"),
-        F.sum(F.when(F.col("_ref").isNull(), 1).otherwise(0)).cast("long").alias("null_rows"),
-    )
+def _child_report(child_name: str, child: DataFrame, refs: list[tuple[str, DataFrame]]) -> DataFrame:
+    cols = [c for c, _ in refs]
+    joined = child.select(*cols)
+    for i, (col, parent) in enumerate(refs):
+        found = parent.select(F.col("id").alias(f"_key{i}")).distinct().withColumn(f"_found{i}", F.lit(True))
+        joined = joined.join(
+            bounded_broadcast(found, PARENT_KEYS_BROADCAST_ROWS), F.col(col) == F.col(f"_key{i}"), "left"
+        ).drop(f"_key{i}")
+    aggs = []
+    for i, col in enumerate(cols):
+        dangling = F.col(col).isNotNull() & F.col(f"_found{i}").isNull()
+        aggs += [
+            F.sum(F.when(dangling, 1).otherwise(0)).cast("long").alias(f"{col}__rows"),
+            F.count_distinct(F.when(dangling, F.col(col))).alias(f"{col}__keys"),
+            F.sum(F.when(F.col(col).isNull(), 1).otherwise(0)).cast("long").alias(f"{col}__nulls"),
+        ]
+    wide = joined.agg(*aggs)
+    parts = [
+        wide.select(
+            F.lit(f"{child_name}.{col}").alias("reference"),
+            F.col(f"{col}__rows").alias("dangling_rows"),
+            F.col(f"{col}__keys").alias("dangling_keys"),
+            F.col(f"{col}__nulls").alias("null_rows"),
+        )
+        for col in cols
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def referential_integrity_report(spark: SparkSession, source: str | RetailTables) -> DataFrame:
-    """Rows and distinct keys of every reference that point to nothing, and null references."""
+    """Rows and distinct keys of every reference that point to nothing, and null references.
+
+    References of the same child table share one scan of it: the child is
+    joined to each parent's key set in turn (broadcast when the key set is
+    proven small, a shuffle join otherwise) and measured by one aggregate.
+    """
     t = RetailTables.of(spark, source)
-    parts = [
-        dangling_references(t.table(child), col, t.table(parent)).select(
-            F.lit(f"{child}.{col}").alias("reference"), "dangling_rows", "dangling_keys", "null_rows"
-        )
-        for child, col, parent in REFERENCES
-    ]
+    by_child: dict[str, list[tuple[str, DataFrame]]] = {}
+    for child, col, parent in REFERENCES:
+        by_child.setdefault(child, []).append((col, t.table(parent)))
+    parts = [_child_report(child, t.table(child), refs) for child, refs in by_child.items()]
     return reduce(DataFrame.unionByName, parts)
 
 
