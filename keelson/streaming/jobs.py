@@ -193,14 +193,84 @@ def daily_sales_stream(
 def daily_sales_view(spark: SparkSession, deltas_table: str) -> DataFrame:
     """Current daily revenue and order count per day and channel, from the signed deltas."""
     return (
-        spark.table(deltas_table)
-        .where(F.col("date").isNotNull())
-        .groupBy("date", "channel")
-        .agg(F.sum("daily_sales").cast("decimal(38,2)").alias("daily_sales"), F.sum("orders").cast("long").alias("orders"))
-        .where(F.col("orders") > 0)
+        summed_deltas(spark, deltas_table, ["date", "channel"], {"daily_sales": "decimal(38,2)", "orders": "bigint"})
+        .where(F.col("date").isNotNull() & (F.col("orders") > 0))
     )
 
 
+# ---------------------------------------------------------------- delta logs
+
+
+def _snapshot_table(deltas_table: str) -> str:
+    return f"{deltas_table}_snapshot"
+
+
+def _latest_snapshot(spark: SparkSession, deltas_table: str) -> int | None:
+    if not spark.catalog.tableExists(_snapshot_table(deltas_table)):
+        return None
+    row = spark.table(_snapshot_table(deltas_table)).agg(F.max("upto_batch").alias("b")).first()
+    return None if row is None or row["b"] is None else int(row["b"])
+
+
+def summed_deltas(spark: SparkSession, deltas_table: str, keys: list[str], values: dict[str, str]) -> DataFrame:
+    """Sum of all signed deltas per key: the latest snapshot plus the batches after it."""
+    upto = _latest_snapshot(spark, deltas_table)
+    deltas = spark.table(deltas_table)
+    if "is_marker" in deltas.columns:
+        deltas = deltas.where(~F.col("is_marker"))
+    cols = [*keys, *values]
+    parts = deltas.select(*cols, "batch_id")
+    if upto is not None:
+        parts = parts.where(F.col("batch_id") > upto).select(*cols).unionByName(
+            spark.table(_snapshot_table(deltas_table)).where(F.col("upto_batch") == upto).select(*cols)
+        )
+    else:
+        parts = parts.select(*cols)
+    return parts.groupBy(*keys).agg(*[F.sum(v).cast(t).alias(v) for v, t in values.items()])
+
+
+def compact_deltas(
+    spark: SparkSession, deltas_table: str, keys: list[str], values: dict[str, str], location: str
+) -> int | None:
+    """Write the sums of all deltas so far as a snapshot; returns the batch it covers.
+
+    The snapshot goes into partition ``upto_batch`` of ``<deltas_table>_snapshot``
+    in one job, and readers use the latest complete snapshot plus the
+    batches after it, so reads stay bounded however many batches ran. No
+    batch partition is deleted, so a stop at any point never loses or
+    doubles a delta; old partitions can be expired by a retention policy.
+    """
+    row = spark.table(deltas_table).agg(F.max("batch_id").alias("b")).first()
+    if row is None or row["b"] is None:
+        return None
+    upto = int(row["b"])
+    previous = _latest_snapshot(spark, deltas_table)
+    if previous is not None and previous >= upto:
+        return previous
+    cols = ", ".join(f"`{k}` {t}" for k, t in zip(keys, _key_types(spark, deltas_table, keys)))
+    cols += ", " + ", ".join(f"`{v}` {t}" for v, t in values.items())
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {_snapshot_table(deltas_table)} ({cols}, upto_batch bigint) USING parquet "
+        f"PARTITIONED BY (upto_batch) LOCATION '{location}'"
+    )
+    deltas = spark.table(deltas_table).where(F.col("batch_id") <= upto)
+    if "is_marker" in deltas.columns:
+        deltas = deltas.where(~F.col("is_marker"))
+    base = deltas.select(*keys, *values)
+    if previous is not None:
+        base = deltas.where(F.col("batch_id") > previous).select(*keys, *values).unionByName(
+            spark.table(_snapshot_table(deltas_table)).where(F.col("upto_batch") == previous).select(*keys, *values)
+        )
+    snapshot = base.groupBy(*keys).agg(*[F.sum(v).cast(t).alias(v) for v, t in values.items()])
+    overwrite_partitions(spark, _snapshot_table(deltas_table), snapshot.withColumn("upto_batch", F.lit(upto).cast("long")))
+    return upto
+
+
+def _key_types(spark: SparkSession, table: str, keys: list[str]) -> list[str]:
+    fields = {f.name: f.dataType.simpleString() for f in spark.table(table).schema.fields}
+    return [fields[k] for k in keys]
+
+
 # ---------------------------------------------------------------- purchase pairs
 
 
@@ -346,12 +416,8 @@ def purchase_pairs_stream(
 
 def purchase_pairs_view(spark: SparkSession, tables: dict[str, str], products: DataFrame) -> DataFrame:
     """Current purchase pairs: every pair whose summed support is positive, with the product name."""
-    support = (
-        spark.table(tables["deltas"])
-        .where(~F.col("is_marker"))
-        .groupBy("customer_id", "product_id")
-        .agg(F.sum("support").alias("support"))
-        .where(F.col("support") > 0)
+    support = summed_deltas(spark, tables["deltas"], ["customer_id", "product_id"], {"support": "bigint"}).where(
+        F.col("support") > 0
     )
     names = products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
     return support.join(bounded_broadcast(names, DIMENSION_BROADCAST_ROWS), "product_id").select(

@@ -48,9 +48,12 @@ def test_current_orders_and_daily_sales_across_restarts(spark):
 
     _drop(spark, [_row(1, "draft", "10.00", 5, 1), _row(2, "paid", "20.00", 5, 1)], landing)
     run()
+    values = {"daily_sales": "decimal(38,2)", "orders": "bigint"}
+    jobs.compact_deltas(spark, deltas, ["date", "channel"], values, os.path.join(work, "snapshot"))
     # Later version of order 1 moves it to another day; an older version of 2 arrives late; 2 repeats.
     _drop(spark, [_row(1, "paid", "15.00", 6, 2), _row(2, "draft", "99.00", 5, 0), _row(2, "paid", "20.00", 5, 1)], landing)
     run()
+    jobs.compact_deltas(spark, deltas, ["date", "channel"], values, os.path.join(work, "snapshot"))
     run()
     got = {r.id: (r.status, r.total) for r in state_rows(spark, current).collect()}
     assert got == {1: ("paid", "15.00"), 2: ("paid", "20.00")}
@@ -109,6 +112,8 @@ def test_purchase_pairs_follow_order_versions(spark):
     drop_lines([(3, 2, 2)])
     run()
     assert pairs() == [(1, 10), (1, 20)]
+    jobs.compact_deltas(spark, tables["deltas"], ["customer_id", "product_id"], {"support": "bigint"}, os.path.join(work, "snap"))
+    assert pairs() == [(1, 10), (1, 20)]
     # A later version of order 1 moves it to customer 9.
     moved = list(_row(1, "paid", "5.00", 5, 3))
     moved[3] = 9
