@@ -33,7 +33,6 @@ from keelson.operators.upsert import (
     bucket_of,
     create_state_table,
     overwrite_partitions,
-    state_rows,
     upsert_latest,
 )
 from keelson.operators.sizing import bounded_broadcast
