@@ -1,7 +1,8 @@
 """Building blocks shared by the analyses.
 
 * current orders: the latest version of every ``store_orders`` id;
-* lines: ``order_items`` with exact repeats collapsed;
+* lines: ``order_items`` with exact repeats collapsed, or as stored for
+  results that only depend on the set of lines;
 * valid lines: lines of current orders whose status is exactly one of the
   valid statuses (``paid``, ``confirmed`` by default);
 * sales lines: valid lines with a readable placed date and quantity, rolled
