@@ -1,4 +1,4 @@
-"""Saved outputs: reuse unless refreshed, new runs never delete earlier ones."""
+"""Saved outputs: reuse unless refreshed, new runs never delete earlier ones (rows made up for the tests)."""
 
 from __future__ import annotations
 
