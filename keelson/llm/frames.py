@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.session import checkpoint_root
+from keelson.session import scratch_path
 
 
 def documents(spark: SparkSession, source: str, table: str = "documents") -> DataFrame:
@@ -29,13 +29,14 @@ def unused(frame: DataFrame, name: str) -> str:
 
 
 def settled(frame: DataFrame) -> DataFrame:
-    """``frame`` computed once and stored in the shared checkpoint folder.
+    """``frame`` computed once, as a table in the shared checkpoint folder.
 
     Later steps read the stored rows, so a lost executor costs no more than a
-    repeated read.
+    repeated read, and Spark knows the table's size when it plans joins with it.
     """
-    checkpoint_root(frame.sparkSession)  # gives a local session a folder if it has none
-    return frame.checkpoint()
+    path = scratch_path(frame.sparkSession, "table")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
