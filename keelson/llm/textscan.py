@@ -69,16 +69,17 @@ class Scan:
     """Byte and word positions of a run of texts.
 
     ``offsets`` bounds each text in ``data``; ``starts`` and ``ends`` bound each
-    word; ``first`` bounds each text's words in those two.
+    word; ``first`` bounds each text's words in those two. ``parts`` says of each
+    byte value whether it ends a word; by default, white space does.
     """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, parts: np.ndarray = _IS_SPACE):
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
         buffer = texts.buffers()[2]
         data = np.frombuffer(buffer, np.uint8) if buffer is not None else np.zeros(0, np.uint8)
         self.data = data[offsets[0] : offsets[-1]]
         self.offsets = offsets - offsets[0]
-        self.in_word = ~_IS_SPACE[self.data]
+        self.in_word = ~parts[self.data]
         edges = np.zeros(len(self.data) + 1, bool)
         edges[self.offsets] = True
         before = np.concatenate([[False], self.in_word])
