@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from keelson.llm.frames import column, documents, settled, tokenizer_file
 from keelson.llm.textscan import slices
-from keelson.llm.tokens import TextEncoder
+from keelson.llm.tokens import encoder
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
@@ -41,11 +41,11 @@ def token_pieces(
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer)
+        known = encoder(tokenizer)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for row, part in slices(batch.column(1)):
-                ids, bounds = encoder.encode(part)
+                ids, bounds = known.encode(part)
                 data = memoryview(ids.astype("<u4").tobytes())
                 found = []
                 for i, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)):

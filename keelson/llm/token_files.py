@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from keelson.llm import files
 from keelson.llm.frames import column, documents, settled, tokenizer_file
 from keelson.llm.textscan import slices
-from keelson.llm.tokens import TextEncoder
+from keelson.llm.tokens import encoder
 from keelson.session import scratch_path
 
 MAGIC = b"KTOK"
@@ -43,11 +43,11 @@ def _serialized(tokenizer: str, end_id: int):
     """A function that turns batches of (doc_id, text) into (doc_id, ids as little-endian bytes)."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[object, bytes]]:
-        encoder = TextEncoder(tokenizer)
+        known = encoder(tokenizer)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for row, part in slices(batch.column(1)):
-                ids, bounds = encoder.encode(part)
+                ids, bounds = known.encode(part)
                 data = memoryview(ids.astype("<u4").tobytes())
                 names = batch.column(0).slice(row, len(part)).to_pylist()
                 for name, a, b in zip(names, bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):

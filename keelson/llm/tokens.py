@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Words whose ids a worker keeps; when full, it starts anew.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 1_500_000
 _ASIDE = 400
 
 
@@ -22,8 +24,11 @@ class TextEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        pair, one, two = (self.tokenizer.encode(x, add_special_tokens=False).ids for x in ("ab. cd", "ab.", "cd"))
-        self.by_word = pair == one + two
+        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.by_word = ids("ab. cd") == ids("ab.") + ids("cd")
+        # Where case or a space before a stop makes no difference, fewer words are distinct.
+        self._folds_case = ids("AbC Xy") == ids("abc xy")
+        self._parts_stops = ids("ab, cd.") == ids("ab , cd .")
         self._known: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -32,7 +37,12 @@ class TextEncoder:
             found = [x.ids for x in self.tokenizer.encode_batch(texts.to_pylist(), add_special_tokens=False)]
             bounds = np.concatenate([[0], np.cumsum([len(x) for x in found], dtype=np.int64)])
             return np.fromiter((i for x in found for i in x), np.uint32, bounds[-1]), bounds
-        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        texts = pc.replace_substring(texts, "\n", " ")
+        if self._folds_case:
+            texts = pc.ascii_lower(texts)
+        if self._parts_stops:
+            texts = pc.replace_substring_regex(texts, r"([a-z])([,.])", r"\1 \2")
+        split = pc.split_pattern(texts, " ")
         coded = split.flatten().dictionary_encode()
         ids, ends = self._of_words(coded.dictionary.to_pylist())
         begins = np.concatenate([[0], ends])
@@ -63,3 +73,9 @@ class TextEncoder:
         cuts = np.searchsorted(starts, begins)
         for word, a, b in zip(words, cuts[:-1], cuts[1:], strict=True):
             self._known[word] = ids[a:b].tobytes()
+
+
+@cache
+def encoder(path: str) -> TextEncoder:
+    """This process's encoder for ``path``; a worker keeps it, and the words it knows, for its next tasks."""
+    return TextEncoder(path)
