@@ -137,7 +137,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
 
     anchors = settled(docs.mapInArrow(sample, f"doc_id {kind}, mark long, low long, high long, anchor long, covered long"))
     shared = anchors.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("covered") == F.max("covered")).alias("alike")).where("n > 1")
-    shared = settled(anchors.join(shared.drop("n"), "anchor"))
+    # Stored first, so that the join can split an anchor with very many places.
+    shared = settled(anchors.join(settled(shared.drop("n")), "anchor"))
     span = [F.col("doc_id"), F.col("mark"), F.col("low"), (F.col("high") + length).alias("high")]
 
     # Different stretches under one anchor; equal ones are compared once.
