@@ -17,7 +17,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.frames import column, documents, settled, unused
+from keelson.llm.frames import bound, column, documents, settled, unused
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -32,10 +32,8 @@ BROADCAST_BYTES = 4 << 20
 def shingle_hashes(text: Column) -> Column:
     """Hashes of the shingles of a text, in order; empty for null and for texts of fewer words."""
     words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
-    return F.transform(
-        F.when(F.size(words) >= SHINGLE_WORDS, F.sequence(F.lit(1), F.size(words) - SHINGLE_WORDS + 1)).otherwise(F.array().cast("array<int>")),
-        lambda i: F.xxhash64(F.slice(words, i, SHINGLE_WORDS)),
-    )
+    starts = lambda w: F.when(F.size(w) >= SHINGLE_WORDS, F.sequence(F.lit(1), F.size(w) - SHINGLE_WORDS + 1)).otherwise(F.array().cast("array<int>"))
+    return bound(words, lambda w: F.transform(starts(w), lambda i: F.xxhash64(F.slice(w, i, SHINGLE_WORDS))))
 
 
 def simhash(shingles: str) -> Column:
@@ -80,11 +78,19 @@ def find_leaks(
 
     # Where in a document an item would start if this shingle were in its place.
     known = items.select("length", F.posexplode("item").alias("place", "shingle")).distinct()
-    shingles = docs.select(column(doc_id).alias("doc_id"), shingle_hashes(column(text)).alias("shingles"))
-    at = shingles.select("doc_id", "shingles", F.posexplode("shingles").alias("at", "shingle"))
-    begin = F.greatest(F.lit(0), F.least(F.col("at") - F.col("place"), F.size("shingles") - F.col("length")))
-    windows = at.join(shared(known), "shingle").select("doc_id", "length", begin.alias("start_word"), F.slice("shingles", begin + 1, F.col("length")).alias("found"))
-    windows = windows.dropDuplicates(["doc_id", "length", "start_word", "found"]).withColumn("print", simhash("found"))
+    rows = docs.select(column(doc_id).alias("doc_id"), column(text).alias("text"), F.xxhash64(column(text)).alias("mark"))
+    at = rows.select("doc_id", "mark", F.posexplode(shingle_hashes(F.col("text"))).alias("at", "shingle"))
+    begins = at.join(shared(known), "shingle").select("doc_id", "mark", F.struct((F.col("at") - F.col("place")).alias("begin"), "length").alias("begin"))
+    begins = settled(begins.groupBy(F.col("doc_id").alias("own_id"), F.col("mark").alias("own_mark")).agg(F.collect_set("begin").alias("begins")))
+
+    # The windows there, kept within the text. Few texts have any, and only these are read in full.
+    def window(shingles: Column, begin: Column) -> Column:
+        start = F.greatest(F.lit(0), F.least(begin["begin"], F.size(shingles) - begin["length"]))
+        return F.struct(begin["length"].alias("length"), start.alias("start_word"), F.slice(shingles, start + 1, begin["length"]).alias("found"))
+
+    found = bound(shingle_hashes(F.col("text")), lambda x: F.transform("begins", lambda b: window(x, b)))
+    windows = rows.join(begins, (F.col("mark") == F.col("own_mark")) & F.col("doc_id").eqNullSafe(F.col("own_id")))
+    windows = windows.select("doc_id", F.inline(found)).distinct().withColumn("print", simhash("found"))
 
     keyed = windows.select("*", F.posexplode(F.array(*[_block("print", i) for i in range(BLOCKS)])).alias("block", "value"))
     near = F.explode(F.array(*map(F.lit, _near_values())))

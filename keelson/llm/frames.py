@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,11 @@ def unused(frame: DataFrame, name: str) -> str:
     return name
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once per row, also where ``use`` has it within a lambda."""
+    return F.transform(F.array(value), use)[0]
+
+
 def settled(frame: DataFrame) -> DataFrame:
     """``frame`` computed once, as a table in the shared checkpoint folder.
 

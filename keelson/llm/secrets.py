@@ -47,15 +47,18 @@ def candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", path
         " named_struct('at', 0, 'starts', CAST(array() AS ARRAY<INT>)),"
         " (a, x) -> named_struct('at', a.at + x.g + x.f, 'starts', concat(a.starts, array(a.at + x.g))), a -> a.starts)"
     )
-    one = found.withColumn("starts", starts).select("*", F.posexplode("found").alias("n", "value"))
-    before = F.expr(f"right(gaps[n], {CONTEXT_CHARS})")
-    after = F.expr(f"left(gaps[n + 1], {CONTEXT_CHARS})")
+    pieces = F.expr(
+        "transform(sequence(0, size(found) - 1), n -> named_struct('start', starts[n], 'value', found[n],"
+        f" 'before', right(gaps[n], {CONTEXT_CHARS}), 'after', left(gaps[n + 1], {CONTEXT_CHARS})))"
+    )
+    one = found.withColumn("starts", starts).withColumn("pieces", pieces).select("doc_id", "path", F.inline("pieces"))
+    before, after = F.col("before"), F.col("after")
     kinds = F.col("value")
     for run, sign in (("[a-z]+", "a"), ("[A-Z]+", "A"), ("[0-9]+", "0"), (r"[_+/=\-]+", "-")):
         kinds = F.regexp_replace(kinds, run, sign)
     flag = lambda condition: condition.cast("double")
     return one.select(
-        "doc_id", F.expr("starts[n]").alias("start"), "value",
+        "doc_id", "start", "value",
         F.length("value").cast("double").alias("length"),
         ((F.length(kinds) - 1) / F.length("value")).alias("transitions"),
         F.size(F.split("path", "/")).cast("double").alias("path_depth"),
