@@ -19,6 +19,7 @@ from keelson.operators.checks import DataCheckError
 from keelson.operators.sizing import bounded_broadcast
 from keelson.plans import sqltext as q
 from keelson.plans.base import DIMENSION_BROADCAST_ROWS, VALID_STATUSES, products_dim, sales_lines
+from keelson.plans.demand import moving_average_backtest_all_products
 from keelson.session import checkpoint_root
 from keelson.sources.tables import RetailTables
 
@@ -99,7 +100,7 @@ def category_rollup_units(spark: SparkSession, source: str | RetailTables) -> Da
     return (
         lines.join(tree, "category_id")
         .groupBy("root_id", "root_name")
-        .agg(F.sum("quantity").cast("decimal(38,3)").alias("units"), F.count_distinct("order_item_id").alias("lines"))
+        .agg(F.sum("quantity").cast("decimal(38,3)").alias("units"), F.count("order_item_id").alias("lines"))
     )
 
 
@@ -116,3 +117,22 @@ SELECT r.root_id, r.root_name, CAST(sum(s.quantity) AS DECIMAL(38,3)) AS units,
 FROM s JOIN products p ON p.id = s.product_id JOIN roots r ON r.category_id = p.category_id
 WHERE s.quantity IS NOT NULL AND s.d IS NOT NULL GROUP BY 1, 2
 """
+
+
+def forecast_accuracy_by_category(spark: SparkSession, source: str | RetailTables) -> DataFrame:
+    """Mean absolute error of the moving-average backtest per top-level category.
+
+    Every product and month weighs the same. Products are forecast one by one,
+    so their errors never cancel out. Products without a known category are left out.
+    """
+    t = RetailTables.of(spark, source)
+    scored = moving_average_backtest_all_products(spark, t).where(F.col("forecast").isNotNull())
+    tree = resolve_tree(t.categories).select("category_id", "root_id", "root_name")
+    roots = t.products.select(F.col("id").alias("product_id"), "category_id").join(tree, "category_id")
+    return scored.join(roots, "product_id").groupBy("root_id", "root_name").agg(
+        F.count_distinct("product_id").alias("products"),
+        F.count(F.lit(1)).alias("months_scored"),
+        F.avg("absolute_error").alias("mae"),
+        F.sum("forecast").alias("total_forecast"),
+        F.sum("actual").alias("total_actual"),
+    )

@@ -94,9 +94,13 @@ def product_sales_lines(
     variants = product_variants_by_name(spark, t, name).select(
         F.col("product_variant_id").alias("variant_id"), "product_id"
     )
-    lines = valid_lines(t, statuses).join(
-        bounded_broadcast(variants, DIMENSION_BROADCAST_ROWS), F.col("product_variant_id") == F.col("variant_id")
-    )
+    # Lines are cut down to the product's variants where they are read, and orders to those of the lines left.
+    few = bounded_broadcast(variants, DIMENSION_BROADCAST_ROWS)
+    items = t.order_items.join(few.select("variant_id"), F.col("product_variant_id") == F.col("variant_id"), "left_semi")
+    wanted = items.select(F.col("order_id").alias("wanted_id")).distinct()
+    orders = t.store_orders.join(wanted, F.col("id") == F.col("wanted_id"), "left_semi")
+    own = RetailTables(t.spark, frames={"order_items": items, "store_orders": orders})
+    lines = valid_lines(own, statuses).join(few, F.col("product_variant_id") == F.col("variant_id"))
     parsed = lines.select(
         F.col("id").alias("order_item_id"),
         parse_order_timestamp("placed_at").alias("order_date"),
@@ -474,8 +478,8 @@ def future_demand_forecast(
     """Recursive moving-average forecast of the ``horizon`` months after each product's last sale.
 
     Only the last ``window`` months of each series are needed: they are
-    gathered per product (at most ``window`` rows each), and the recursion
-    unrolls into ``horizon`` column expressions evaluated in the JVM.
+    gathered per product (at most ``window`` rows each), and every step appends
+    the mean of the last ``window`` values to them.
     """
     series = monthly_demand_all_products(spark, source)
     w = Window.partitionBy("product_id").orderBy(F.col("month").desc())
@@ -490,21 +494,12 @@ def future_demand_forecast(
         )
         .where(F.col("n") >= window)
     )
-    values = [F.col("tail").getItem(i).getField("actual") for i in range(window)]
-    forecasts = []
-    for _ in range(horizon):
-        f = sum(values[-window:], F.lit(0.0)) / window
-        forecasts.append(f)
-        values.append(f)
-    steps = F.array(
-        *[
-            F.struct(F.lit(h + 1).alias("step"), F.add_months("last_month", h + 1).alias("month"), forecasts[h].alias("forecast"))
-            for h in range(horizon)
-        ]
-    )
-    return tail.select("product_id", F.inline(steps)).select(
-        "product_id", F.col("step").cast("int").alias("step"), "month", "forecast"
-    )
+    known = F.transform("tail", lambda x: x["actual"].cast("double"))
+    mean = lambda values: sum((F.element_at(values, -i) for i in range(window, 0, -1)), F.lit(0.0)) / window
+    values = F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), known, lambda values, _: F.concat(values, F.array(mean(values))))
+    steps = tail.select("product_id", "last_month", F.posexplode(F.slice(values, window + 1, horizon)).alias("place", "forecast"))
+    step = (F.col("place") + 1).cast("int")
+    return steps.select("product_id", step.alias("step"), F.add_months("last_month", step).alias("month"), "forecast")
 
 
 def category_monthly_units(
@@ -515,7 +510,7 @@ def category_monthly_units(
     lines = sales_lines(t, statuses).join(products_dim(t), F.col("product_id") == F.col("p_id"))
     return lines.groupBy("category_id", "month").agg(
         F.sum("quantity").cast("decimal(38,3)").alias("units"),
-        F.count_distinct("order_item_id").alias("lines"),
+        F.count("order_item_id").alias("lines"),
     )
 
 

@@ -219,6 +219,9 @@ def column_quality(df: DataFrame, table_name: str) -> DataFrame | None:
         return None
     long = df.select(*cols).unpivot([], cols, "column_name", "value")
     counted = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    # A null counted no times gives every column a row, also in an empty table.
+    none = F.explode(F.array(*map(F.lit, cols))).alias("column_name")
+    counted = counted.union(df.sparkSession.range(1).select(none, F.lit(None).cast("string"), F.lit(0).cast("long")))
     v, n = F.col("value"), F.col("n")
     padded = (F.length(v) > 0) & v.rlike(r"(?U)^\s|\s$")
     null_like = F.upper(strip_ws(v)).isin(*NULL_LIKE)
@@ -299,9 +302,9 @@ def _child_report(child_name: str, child: DataFrame, refs: list[tuple[str, DataF
     for i, col in enumerate(cols):
         dangling = F.col(col).isNotNull() & F.col(f"_found{i}").isNull()
         aggs += [
-            F.sum(F.when(dangling, 1).otherwise(0)).cast("long").alias(f"{col}__rows"),
+            F.count_if(dangling).alias(f"{col}__rows"),
             F.count_distinct(F.when(dangling, F.col(col))).alias(f"{col}__keys"),
-            F.sum(F.when(F.col(col).isNull(), 1).otherwise(0)).cast("long").alias(f"{col}__nulls"),
+            F.count_if(F.col(col).isNull()).alias(f"{col}__nulls"),
         ]
     wide = joined.agg(*aggs)
     parts = [

@@ -463,6 +463,32 @@ def similar_products(
     return rank_neighbours(_pairs(spark, source, interactions), target, top_n)
 
 
+def similar_products_by_name(
+    spark: SparkSession,
+    source: str | RetailTables,
+    name: str | None = None,
+    top_n: int = TOP_N,
+    interactions: DataFrame | None = None,
+) -> DataFrame:
+    """Top ``top_n`` neighbours of the one bought product called ``name`` (case and outer space ignored).
+
+    Fails when no product or several carry the name. Without a name, the target
+    is the lowest-id product with a known buyer whose name no other carries.
+    """
+    pairs = _pairs(spark, source, interactions)
+    if name is None:
+        alone = F.count_distinct("product_id") == 1
+        keyed = pairs.withColumn("_key", casefold_key("product_name")).groupBy("_key").agg(
+            alone.alias("alone"), F.min("product_id").alias("product_id"), F.count("customer_id").alias("buyers")
+        )
+        found = keyed.where("alone and buyers > 0").agg(F.min("product_id")).first()[0]
+        if found is None:
+            raise DataCheckError("no bought product has a name of its own")
+    else:
+        found = resolve_product(spark, source, name, pairs).first()[0]
+    return rank_neighbours(pairs, found, top_n)
+
+
 SIMILAR_PRODUCTS_SQL = f"""
 WITH i AS ({PURCHASE_INTERACTIONS_SQL}),
 c AS (SELECT DISTINCT customer_id, product_id FROM i WHERE customer_id IS NOT NULL),

@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from keelson.session import scratch_path
+
 BOM = "﻿"
 RAW_NAMESPACE = "raw"
 LEDGER_TABLE = "_load_ledger"
@@ -90,7 +92,9 @@ def list_csv_files(spark: SparkSession, folder: str) -> list[CsvFile]:
     files = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if status.isFile() and name.lower().endswith(".csv") and not name.startswith((".", "_")):
+        if status.isFile() and name.lower().endswith(".csv"):
+            if name.startswith((".", "_")):
+                raise IngestError(f"{name}: Spark skips files whose name starts with '.' or '_'; rename it to load it")
             files.append(CsvFile(status.getPath().toString(), name, int(status.getLen()), int(status.getModificationTime())))
     if not files:
         raise IngestError(f"folder {folder!r} holds no CSV file")
@@ -165,12 +169,10 @@ def string_schema(names: list[str]) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType(), True) for n in names])
 
 
-def read_raw_csv(spark: SparkSession, path: str, names: list[str], multi_line: bool = True, fail_fast: bool = True) -> DataFrame:
-    """Rows of one file as all-text columns, empty fields as empty text."""
+def read_raw_csv(spark: SparkSession, path: str, names: list[str], multi_line: bool = True) -> DataFrame:
+    """Rows of one file as all-text columns, empty fields as empty text; a row of another length fails the job."""
     reader = _reader(spark, multi_line).option("header", True).schema(string_schema(names))
-    if fail_fast:
-        reader = reader.option("mode", "FAILFAST")
-    return reader.csv(path).na.fill("")
+    return reader.option("mode", "FAILFAST").csv(path).na.fill("")
 
 
 def table_schemas(spark: SparkSession, namespace: str, tables: list[str]) -> DataFrame:
@@ -318,7 +320,10 @@ def reload_directory(
         if ledger.get(f.stem) == (f.name, f.length, f.modified, current):
             result.append((f.stem, current))
             continue
-        rows = read_raw_csv(spark, f.path, names, multi_line)
+        # The file is read in full before the table is touched, so a faulty row leaves the old content.
+        staged = scratch_path(spark, "reload")
+        read_raw_csv(spark, f.path, names, multi_line).write.parquet(staged)
+        rows = spark.read.schema(string_schema(names)).parquet(staged)
         obs = Observation(f"reload_{f.stem}")
         rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(table, overwrite=True)
         n = int(obs.get["rows"])
@@ -339,7 +344,7 @@ def scan_raw_csv(spark: SparkSession, path: str, multi_line: bool = True) -> Dat
     names = read_header(spark, path, multi_line)
     if names is None:
         raise IngestError(f"{path} is empty")
-    return read_raw_csv(spark, path, names, multi_line, fail_fast=False)
+    return read_raw_csv(spark, path, names, multi_line)
 
 
 # Declared column types of the four files the models read.
@@ -379,5 +384,7 @@ def read_typed_csvs(
 def typed_row_counts(frames: dict[str, DataFrame]) -> DataFrame:
     from functools import reduce
 
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count") for n, df in frames.items()]
+    # The count takes in a hash of every column, else Spark would not parse their values.
+    rows = lambda df: F.count(F.lit(1)) + F.coalesce(F.max(F.xxhash64(*df.columns)).bitwiseAND(F.lit(0)), F.lit(0))
+    parts = [df.agg(rows(df).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count") for n, df in frames.items()]
     return reduce(DataFrame.unionByName, parts)

@@ -96,3 +96,30 @@ def test_typed_scan_names_every_missing_file(spark):
         C.read_typed_csvs(spark, folder)
     for name in ("product_variants.csv", "store_orders.csv", "order_items.csv"):
         assert name in str(err.value)
+
+
+@pytest.mark.parametrize("row", [b"2,b,surplus\n", b"2\n"])
+def test_rows_of_another_length_are_never_cut_or_padded(spark, row):
+    folder = _folder({"t.csv": b"id,name\n1,a\n" + row})
+    with pytest.raises(Exception, match="MALFORMED|FAILFAST|malformed"):
+        C.scan_raw_csv(spark, os.path.join(folder, "t.csv")).collect()
+
+
+def test_failed_reload_keeps_the_old_table(spark):
+    ns = _ns()
+    C.reload_directory(spark, _folder({"t.csv": b"id,name\n1,a\n2,b\n"}), ns)
+    with pytest.raises(Exception):
+        C.reload_directory(spark, _folder({"t.csv": b"id,name\n1,a\n3,c,surplus\n"}), ns)
+    assert sorted(r.id for r in spark.table(f"{ns}.t").collect()) == ["1", "2"]
+
+
+def test_file_that_spark_would_skip_is_named(spark):
+    with pytest.raises(C.IngestError, match="_x.csv"):
+        C.list_csv_files(spark, _folder({"_x.csv": b"id\n1\n", "a.csv": b"id\n1\n"}))
+
+
+def test_typed_counts_parse_every_value(spark):
+    folder = _folder({"t.csv": b"id,price\n1,2.50\n2,junk\n"})
+    frames = C.read_typed_csvs(spark, folder, {"t": "id long, price decimal(18,2)"})
+    with pytest.raises(Exception, match="MALFORMED|FAILFAST|malformed"):
+        C.typed_row_counts(frames).collect()

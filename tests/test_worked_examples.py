@@ -1,4 +1,4 @@
-"""Small worked examples: binary matrix, identical buyer vectors, ranking, a moving-average backtest."""
+"""Small worked examples: purchase grids, similarities, neighbours, forecasts."""
 
 from __future__ import annotations
 
@@ -6,39 +6,56 @@ import datetime as dt
 
 import pytest
 
+from keelson.operators.checks import DataCheckError
 from keelson.plans import demand, recommend
+from keelson.sources.tables import RetailTables
 
 PAIRS = "customer_id long, product_id long, product_name string, purchased int"
 
 
-def test_matrix_is_binary_and_absent_pairs_are_zero(spark):
-    pairs = spark.createDataFrame([(1, 10, "A", 1), (1, 20, "B", 1), (2, 10, "A", 1), (3, 20, "B", 1)], PAIRS)
-    cells = {(r.customer_id, r.product_id): r.purchased for r in recommend.user_product_matrix(spark, None, pairs).collect()}
-    assert cells[(1, 10)] == 1 and cells[(1, 20)] == 1
-    assert (2, 20) not in cells
-    assert set(cells.values()) == {1}
-    wide = {r.customer_id: (r["10"], r["20"]) for r in recommend.user_product_pivot(spark, None, [10, 20], pairs).collect()}
-    assert wide == {1: (1, 1), 2: (1, 0), 3: (0, 1)}
-    tall = {r.product_id: (r["1"], r["2"], r["3"]) for r in recommend.product_user_pivot(spark, None, [1, 2, 3], pairs).collect()}
-    assert tall == {10: (1, 1, 0), 20: (1, 0, 1)}
-
-
-def test_identical_buyer_vectors_have_similarity_one(spark):
-    pairs = spark.createDataFrame([(1, 10, "A", 1), (1, 20, "B", 1), (3, 10, "A", 1), (3, 20, "B", 1)], PAIRS)
-    sims = {(r.product_id, r.other_id): r.similarity for r in recommend.product_similarity(spark, None, pairs).collect()}
-    assert sims[(10, 20)] == pytest.approx(1.0, abs=1e-6)
-    assert sims[(20, 10)] == pytest.approx(1.0, abs=1e-6)
-
-
-def test_target_is_excluded_and_best_neighbour_first(spark):
-    # Made-up purchases: product 2 shares two buyers with product 1, product 3 one.
-    rows = [(1, 1, "Motor", 1), (1, 2, "Defensa", 1), (2, 1, "Motor", 1), (2, 2, "Defensa", 1), (3, 1, "Motor", 1), (3, 3, "Âncora", 1), (4, 3, "Âncora", 1)]
-    pairs = spark.createDataFrame(rows, PAIRS)
-    ranked = recommend.similar_products(spark, None, target=1, top_n=2, interactions=pairs).collect()
-    assert [r.product_id for r in ranked] == [2, 3]
-    assert [r.rank for r in ranked] == [1, 2]
-    assert ranked[0].product_name == "Defensa"
-    assert 1 not in [r.product_id for r in ranked]
+def bought(spark, baskets: dict[int, str]):
+    """Purchase pairs of made-up baskets, one letter for each product."""
+    rows = [(customer, ord(x), f"Item {x}", 1) for customer, basket in baskets.items() for x in basket]
+    return spark.createDataFrame(rows, PAIRS)
+
+
+def test_grids_show_every_chosen_cell(spark):
+    pairs = bought(spark, {7: "PQR", 8: "Q", 9: "RP"})
+    ids = [ord(x) for x in "QRP"]
+    wide = recommend.user_product_pivot(spark, None, ids, pairs).collect()
+    assert {r.customer_id: "".join(str(r[str(i)]) for i in ids) for r in wide} == {7: "111", 8: "100", 9: "011"}
+    tall = recommend.product_user_pivot(spark, None, [9, 8], pairs).collect()
+    assert {chr(r.product_id): (r["9"], r["8"]) for r in tall} == {"P": (1, 0), "Q": (0, 1), "R": (1, 0)}
+
+
+def test_similarity_is_shared_buyers_over_the_root_of_both_counts(spark):
+    pairs = bought(spark, {1: "KM", 2: "KM", 3: "KN", 4: "K", 5: "N"})
+    found = {chr(r.product_id) + chr(r.other_id): r.similarity for r in recommend.product_similarity(spark, None, pairs).collect()}
+    want = {"KK": 1, "MM": 1, "NN": 1, "KM": 2 / 8**0.5, "MK": 2 / 8**0.5, "KN": 1 / 8**0.5, "NK": 1 / 8**0.5}
+    assert found == pytest.approx(want, abs=1e-9)
+
+
+def test_neighbours_of_a_named_product(spark):
+    pairs = bought(spark, {1: "KM", 2: "KM", 3: "KN", 4: "K", 5: "N"})
+    for name in (" item k\t", None):
+        found = recommend.similar_products_by_name(spark, None, name, interactions=pairs).collect()
+        assert [(r.rank, r.product_name) for r in found] == [(1, "Item M"), (2, "Item N")]
+    with pytest.raises(DataCheckError):
+        recommend.similar_products_by_name(spark, None, "Item Z", interactions=pairs)
+
+
+def test_a_long_horizon_settles(spark):
+    """Each step is the mean of the last three values; far ahead, they hardly change."""
+    month = lambda k: dt.datetime(2025, k, 5)
+    tables = RetailTables(spark, frames={
+        "store_orders": spark.createDataFrame([(k, 1, "paid", f"2025-0{k}-05", month(k)) for k in (1, 2, 3)], "id long, customer_id long, status string, placed_at string, updated_at timestamp"),
+        "order_items": spark.createDataFrame([(k, k, 4, str(q)) for k, q in ((1, 3), (2, 6), (3, 12))], "id long, order_id long, product_variant_id long, quantity string"),
+        "product_variants": spark.createDataFrame([(4, 5)], "id long, product_id long"),
+        "products": spark.createDataFrame([(5, "Item", 6)], "id long, name string, category_id long"),
+    })
+    found = [r.forecast for r in demand.future_demand_forecast(spark, tables, horizon=40).orderBy("step").collect()]
+    assert found[:3] == pytest.approx([7, 25 / 3, 82 / 9]) and len(found) == 40
+    assert found[-1] == pytest.approx((3 + 2 * 6 + 3 * 12) / 6)
 
 
 def test_moving_average_example_and_mae(spark):
