@@ -191,7 +191,7 @@ SELECT axis.month, CAST(coalesce(m.actual, 0) AS DOUBLE) AS actual FROM axis LEF
 """
 
 
-def _test_months(first: str, last: str) -> list[dt.date]:
+def test_months(first: str, last: str) -> list[dt.date]:
     y0, m0 = (int(x) for x in str(first).split("-")[:2])
     y1, m1 = (int(x) for x in str(last).split("-")[:2])
     out = []
@@ -240,7 +240,7 @@ def demand_train_test_split(
 
     Fails when a test month is missing from the series.
     """
-    months = _test_months(first_test_month, last_test_month)
+    months = test_months(first_test_month, last_test_month)
     series = monthly_demand(spark, source, name)
     _check_coverage(series, months, f"series of {name!r}")
     return series.where(F.col("month") <= F.lit(months[-1])).select(
@@ -299,7 +299,7 @@ def moving_average_backtest(
     history before it.
     """
     t = RetailTables.of(spark, source)
-    months = _test_months(first_test_month, last_test_month)
+    months = test_months(first_test_month, last_test_month)
     series = _named_series(t, name, VALID_STATUSES).withColumn("_series", F.lit(1))
     _check_coverage(series, months, f"series of {name!r}")
     result = backtest_series(series, ["_series"], months, window)
@@ -425,7 +425,7 @@ def moving_average_backtest_all_products(
     last_test_month: str = LAST_TEST_MONTH,
 ) -> DataFrame:
     """Backtest of every product series; null forecast where history is short."""
-    months = _test_months(first_test_month, last_test_month)
+    months = test_months(first_test_month, last_test_month)
     series = monthly_demand_all_products(spark, source)
     return backtest_series(series, ["product_id"], months, window).select(
         "product_id", "month", "actual", "forecast", "absolute_error"

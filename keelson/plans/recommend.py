@@ -291,7 +291,7 @@ def _buyer_cells(pairs: DataFrame) -> DataFrame:
     return pairs.where(F.col("customer_id").isNotNull()).select("customer_id", "product_id").distinct()
 
 
-def _stored_cells(pairs: DataFrame) -> DataFrame:
+def stored_cells(pairs: DataFrame) -> DataFrame:
     """Buyer cells written once to the shared checkpoint folder; every later step reads them."""
     checkpoint_root(pairs.sparkSession)
     return _buyer_cells(pairs).checkpoint(eager=True)
@@ -304,7 +304,7 @@ def co_buyer_pair_counts(
     heavy_threshold: int = 256,
 ) -> DataFrame:
     """Customers who bought both products, for every pair ``product_a < product_b``."""
-    cells = _stored_cells(_pairs(spark, source, interactions))
+    cells = stored_cells(_pairs(spark, source, interactions))
     counts = cooccurrence_counts(cells, "customer_id", "product_id", heavy_threshold=heavy_threshold, checkpointed=True)
     return counts.select(
         F.col("item_a").alias("product_a"), F.col("item_b").alias("product_b"), F.col("together").alias("co_buyers")
@@ -342,7 +342,7 @@ def product_similarity(
     heavy_threshold: int = 256,
 ) -> DataFrame:
     """Cosine similarity of buyer vectors for every ordered pair sharing a buyer, diagonal included."""
-    cells = _stored_cells(_pairs(spark, source, interactions))
+    cells = stored_cells(_pairs(spark, source, interactions))
     return similarity_from_pairs(cells, heavy_threshold, checkpointed=True)
 
 
@@ -511,7 +511,12 @@ def similar_products_all(
     interactions: DataFrame | None = None,
     heavy_threshold: int = 256,
 ) -> DataFrame:
-    """Top ``top_n`` neighbours of every bought product.
+    """Top ``top_n`` neighbours of every bought product."""
+    return top_neighbours(stored_cells(_pairs(spark, source, interactions)), top_n, heavy_threshold)
+
+
+def top_neighbours(cells: DataFrame, top_n: int = TOP_N, heavy_threshold: int = 256) -> DataFrame:
+    """``target_id, rank, product_id, similarity`` from stored, distinct buyer cells.
 
     Positive scores are cut to the top ``top_n`` per target with a window
     group limit (a partial top-k runs before the shuffle). Targets with fewer
@@ -519,8 +524,6 @@ def similar_products_all(
     generated per target from a literal array, so the padding is linear in
     the number of products.
     """
-    pairs = _pairs(spark, source, interactions)
-    cells = _stored_cells(pairs)
     sims = similarity_from_pairs(cells, heavy_threshold, checkpointed=True).where(F.col("product_id") != F.col("other_id"))
     order = [F.round("similarity", RANK_DIGITS).desc(), F.col("other_id").asc()]
     by_target = Window.partitionBy("product_id").orderBy(*order)

@@ -19,7 +19,7 @@ from keelson.functions import lower_key, parse_decimal_text, parse_order_timesta
 from keelson.plans import sqltext as q
 from keelson.plans.base import orders_current
 from keelson.session import checkpoint_root, scratch_path
-from keelson.sources.tables import RetailTables
+from keelson.sources.tables import RETAIL_TABLES, RetailTables
 from keelson.sources.versions import new_run_path
 
 ORDER_MONEY_COLUMNS = ("subtotal", "discount_amount", "total")
@@ -32,8 +32,8 @@ def _first_unreadable(checks: list[tuple[str, F.Column]]) -> F.Column:
     return expr
 
 
-def _write_pair(flagged: DataFrame, typed_cols: list, raw_cols: list, out_dir: str, name: str) -> DataFrame:
-    """Write typed and quarantined rows as new runs of ``<out_dir>/<name>`` and ``<name>_quarantine``."""
+def _write_pair(flagged: DataFrame, typed_cols: list, raw_cols: list, out_dir: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """Write typed and quarantined rows as new runs of ``<out_dir>/<name>`` and ``<name>_quarantine``; both as written."""
     checkpoint_root(flagged.sparkSession)
     flagged = flagged.checkpoint(eager=True)
     good_path = new_run_path(os.path.join(out_dir, name))
@@ -42,7 +42,8 @@ def _write_pair(flagged: DataFrame, typed_cols: list, raw_cols: list, out_dir: s
     flagged.where(F.col("unreadable_column").isNotNull()).select(*raw_cols, "unreadable_column").write.mode(
         "errorifexists"
     ).parquet(bad_path)
-    return flagged.sparkSession.read.parquet(good_path)
+    read = flagged.sparkSession.read
+    return read.parquet(good_path), read.parquet(bad_path)
 
 
 def staging_orders_typed(
@@ -54,8 +55,10 @@ def staging_orders_typed(
     ``<output_dir>/orders_quarantine`` as Parquet (see
     :mod:`keelson.sources.versions`) and returns the typed table as written.
     """
-    t = RetailTables.of(spark, source)
-    out_dir = output_dir or scratch_path(spark, "staging")
+    return _stage_orders(RetailTables.of(spark, source), output_dir or scratch_path(spark, "staging"))[0]
+
+
+def _stage_orders(t: RetailTables, out_dir: str) -> tuple[DataFrame, DataFrame]:
     cur = orders_current(t)
     parsed = {
         "placed_at": parse_order_timestamp("placed_at"),
@@ -101,8 +104,10 @@ def staging_order_items_typed(
     spark: SparkSession, source: str | RetailTables, output_dir: str | None = None
 ) -> DataFrame:
     """Typed order lines (repeats collapsed); unreadable quantities go to ``order_items_quarantine``."""
-    t = RetailTables.of(spark, source)
-    out_dir = output_dir or scratch_path(spark, "staging")
+    return _stage_items(RetailTables.of(spark, source), output_dir or scratch_path(spark, "staging"))[0]
+
+
+def _stage_items(t: RetailTables, out_dir: str) -> tuple[DataFrame, DataFrame]:
     lines = t.order_items.select(*ITEM_COLUMNS).distinct()
     flagged = lines.withColumn("typed_quantity", parse_decimal_text("quantity", 18, 3)).withColumn(
         "unreadable_column", F.when(F.col("typed_quantity").isNull(), F.lit("quantity"))
@@ -115,3 +120,53 @@ STAGING_ORDER_ITEMS_TYPED_SQL = f"""
 SELECT id, order_id, product_variant_id, {q.decimal_text('quantity', 18, 3)} AS quantity, unit_price, icms_rate, ipi_rate, line_total
 FROM (SELECT DISTINCT * FROM order_items) WHERE {q.decimal_text('quantity', 18, 3)} IS NOT NULL
 """
+
+
+def _stage_as_is(t: RetailTables, out_dir: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """A table whose only text to type is ``is_active``, where it has that column."""
+    rows = t.table(name).distinct()
+    active, unreadable = F.lit(None).cast("boolean"), F.lit(False)
+    if "is_active" in rows.columns:
+        key = lower_key("is_active")
+        active = F.when(key == "true", True).when(key == "false", False)
+        unreadable = F.col("is_active").isNotNull() & F.col("typed_active").isNull()
+    flagged = rows.withColumn("typed_active", active).withColumn("unreadable_column", F.when(unreadable, F.lit("is_active")))
+    typed_cols = [F.col("typed_active").alias(c) if c == "is_active" else F.col(c) for c in rows.columns]
+    return _write_pair(flagged, typed_cols, rows.columns, out_dir, name)
+
+
+def staging_layer_build(spark: SparkSession, source: str | RetailTables, output_dir: str | None = None) -> DataFrame:
+    """Stage all ten tables; per table, how many of its rows were staged, quarantined, or were repeats and older versions.
+
+    Each run writes new folders, of which readers take the latest complete one
+    (see :mod:`keelson.sources.versions`), so running again doubles nothing.
+    """
+    t = RetailTables.of(spark, source)
+    out_dir = output_dir or scratch_path(spark, "staging")
+    own = {"store_orders": _stage_orders, "order_items": _stage_items}
+    balance = []
+    for name in RETAIL_TABLES:
+        staged, quarantined = own[name](t, out_dir) if name in own else _stage_as_is(t, out_dir, name)
+        raw, good, bad = t.table(name).count(), staged.count(), quarantined.count()
+        balance.append((name, raw, good, bad, raw - good - bad))
+    return spark.createDataFrame(
+        balance, "table_name string, raw_rows long, staged_rows long, quarantined_rows long, collapsed_rows long"
+    )
+
+
+def _balance_sql(table: str) -> str:
+    distinct, good = f"(SELECT DISTINCT * FROM {table})", "true"
+    if table == "store_orders":
+        distinct, good = f"({STAGING_ORDERS_TYPED_SQL.split('SELECT id, order_number')[0]} SELECT * FROM cur)", (
+            f"{q.placed_ts()} IS NOT NULL AND " + " AND ".join(f"{q.decimal_text(c, 18, 2)} IS NOT NULL" for c in ORDER_MONEY_COLUMNS)
+        )
+    elif table == "order_items":
+        good = f"{q.decimal_text('quantity', 18, 3)} IS NOT NULL"
+    elif table not in ("attributes", "variant_attribute_values", "payments"):
+        good = f"coalesce(lower({q.strip('is_active')}) IN ('true', 'false'), true)"
+    return f"""
+SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS raw_rows, count(*) FILTER ({good}) AS staged_rows,
+       count(*) FILTER (NOT ({good})) AS quarantined_rows, (SELECT count(*) FROM {table}) - count(*) AS collapsed_rows FROM {distinct}"""
+
+
+STAGING_LAYER_BUILD_SQL = " UNION ALL ".join(map(_balance_sql, RETAIL_TABLES))
