@@ -1,9 +1,9 @@
 """Size-checked broadcasts.
 
 A broadcast copies one side of a join to every executor. That is only safe for
-a side whose size is bounded, so the check here proves the bound with a
-``limit(n + 1).count()`` before hinting; beyond the bound the join is left to
-the planner (sort-merge, with adaptive skew splitting).
+a side whose size is bounded, so the check here counts its rows before hinting;
+beyond the bound the join is left to the planner (sort-merge, with adaptive
+skew splitting).
 """
 
 from __future__ import annotations
@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    Every partition counts its own rows, which for a stored table needs only the
+    files' footers; a limit would first bring the rows together in one task.
+    """
+    return df.count() <= max_rows
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
