@@ -14,8 +14,9 @@ import numpy as np
 import pyarrow as pa
 
 SPACE_BYTES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
-# Bytes of text worked on at once; a longer text makes a slice of its own.
-SLICE_BYTES = 4 << 20
+# Bytes of text worked on at once; a longer text makes a slice of its own. The arrays of a scan take
+# about a hundred times as much memory, and smaller slices stay in the processor's cache.
+SLICE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
