@@ -1,10 +1,12 @@
 """Secrets in texts: long tokens, of which a random forest removes the false findings.
 
-Every run of at least 16 token characters with a digit is a candidate. A forest
-of decision trees judges it by its length, how often its characters change kind,
-how much of it is made of common words, the path of the document, and the words
-beside it. The forest learns from labelled findings; where no one has labelled
-any, :func:`label_by_assignment` makes labels from plain assignments.
+Every run of at least 16 token characters with a digit is a candidate, and so is
+every key in a provider's known format. A forest of decision trees judges it by
+its length, how often its characters change kind, how much of it is made of
+common words, the path of the document, and the words beside it. The forest
+learns from labelled findings. Where no one has labelled any,
+:func:`label_by_form` tells those in a form that credentials have; these count as
+secrets, and the forest learns from them to judge the rest.
 """
 
 from __future__ import annotations
@@ -17,17 +19,30 @@ from pyspark.sql import functions as F
 
 from keelson.llm.frames import column, documents, settled, unused
 
-CANDIDATE = r"(?=[A-Za-z_+/=\-]{0,40}[0-9])[A-Za-z0-9_+/=\-]{16,}"
+# Keys that their first characters give away, and signed web tokens.
+KNOWN_KEY = (
+    r"(?:A[KS]IA[A-Z0-9]{16}|AIza[\w\-]{35}|gh[oprsu]_[A-Za-z0-9]{36,}|github_pat_\w{22,}|glpat-[\w\-]{20,}|npm_[A-Za-z0-9]{36}"
+    r"|hf_[A-Za-z0-9]{30,}|[rs]k_(?:live|test)_[A-Za-z0-9]{16,}|sk-(?=[A-Za-z_\-]*[0-9])[\w\-]{20,}|xox[abeoprs]-[A-Za-z0-9\-]{10,}"
+    r"|SG\.[\w\-]{16,}\.[\w\-]{16,}|eyJ[\w\-]{8,}\.[\w\-]{8,}\.[\w\-]*)(?![A-Za-z0-9])"
+)
+# An equals sign parts a name from its value, unless it pads the end of a token.
+TOKEN = r"(?=[A-Za-z_+/\-]{0,40}[0-9])[A-Za-z0-9_+/\-]{16,}(?:={1,2}(?![\w+/=\-\"'`]))?"
+CANDIDATE = rf"(?<![\w+/\-]){KNOWN_KEY}|{TOKEN}"
 # Words that announce a credential, and the sign between its name and its value.
 CREDENTIAL_NAME = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth|bearer)"
 ASSIGNED = r"""(=|:|=>)\s*["'`]?$"""
+# The name right before the sign, so that a value without quotes belongs to it.
+SET = rf"""{CREDENTIAL_NAME}[\w.\-]*["'`\]]*\s*(=|:|=>)\s*["'`]?$"""
+BEARER = r"(?i)\b(bearer|authorization[\"'`]?\s*[:=]\s*[\"'`]?\w+)\s+$"
 EXAMPLE_PATH = r"(?i)(test|example|sample|mock|fixture|demo)"
 CONTEXT_CHARS = 40
 # A letter run is a common word if the texts hold it so often as a word.
 COMMON_WORD = 20
 # Most labelled findings that the forest learns from.
 TRAINING_ROWS = 20_000
-FEATURES = ("length", "transitions", "dictionary", "path_depth", "path_example", "names_credential", "assigned", "quoted")
+FEATURES = (
+    "length", "transitions", "dictionary", "path_depth", "path_example", "names_credential", "assigned", "quoted", "set", "bearer", "known_key",
+)
 REDACTED = "[secret]"
 
 
@@ -49,7 +64,9 @@ def candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", path
     )
     pieces = F.expr(
         "transform(sequence(0, size(found) - 1), n -> named_struct('start', starts[n], 'value', found[n],"
-        f" 'before', right(gaps[n], {CONTEXT_CHARS}), 'after', left(gaps[n + 1], {CONTEXT_CHARS})))"
+        # The name of a value can itself be a candidate, so the one before belongs to the context.
+        f" 'before', right(concat(coalesce(right(get(found, n - 1), {CONTEXT_CHARS}), ''), right(gaps[n], {CONTEXT_CHARS})), {CONTEXT_CHARS}),"
+        f" 'after', left(gaps[n + 1], {CONTEXT_CHARS})))"
     )
     one = found.withColumn("starts", starts).withColumn("pieces", pieces).select("doc_id", "path", F.inline("pieces"))
     before, after = F.col("before"), F.col("after")
@@ -66,6 +83,9 @@ def candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", path
         flag(before.rlike(CREDENTIAL_NAME)).alias("names_credential"),
         flag(before.rlike(ASSIGNED)).alias("assigned"),
         flag(after.rlike("^[\"'`]")).alias("quoted"),
+        flag(before.rlike(SET)).alias("set"),
+        flag(before.rlike(BEARER)).alias("bearer"),
+        flag(F.col("value").rlike(f"^{KNOWN_KEY}$")).alias("known_key"),
     )
 
 
@@ -78,9 +98,9 @@ def add_dictionary(found: DataFrame, docs: DataFrame, text: str = "text") -> Dat
     return found.join(covered, "value", "left").withColumn("dictionary", F.coalesce("covered", F.lit(0)) / F.col("length")).drop("covered")
 
 
-def label_by_assignment() -> Column:
-    """1.0 where a value is quoted and assigned to the name of a credential, else 0.0."""
-    return F.col("names_credential") * F.col("assigned") * F.col("quoted")
+def label_by_form() -> Column:
+    """1.0 for a known key, the token of a bearer header and what is assigned to the name of a credential, else 0.0."""
+    return F.greatest("known_key", "bearer", "set", F.col("names_credential") * F.col("assigned") * F.col("quoted"))
 
 
 def _vectors(found: DataFrame) -> DataFrame:
@@ -108,16 +128,18 @@ def find_secrets(
 ) -> DataFrame:
     """The candidates that the forest takes for secrets: doc_id, start, length, value, score.
 
-    ``labelled`` holds findings with all ``FEATURES`` and a 0/1 ``label``; without
-    it, labels come from assignments. With labels of one kind only there is
-    nothing to learn, and the assignments decide.
+    ``labelled`` holds findings with all ``FEATURES`` and a 0/1 ``label``, and the
+    forest alone decides. Without it, labels come from the form of the findings,
+    and a form too rare for the forest to learn still counts. With labels of one
+    kind only there is nothing to learn, and the form decides.
     """
     found = settled(add_dictionary(settled(candidates(docs, doc_id, text, path)), docs, text))
-    model = train(found.withColumn("label", label_by_assignment()) if labelled is None else labelled)
+    model = train(found.withColumn("label", label_by_form()) if labelled is None else labelled)
     if model is None:
-        scored = found.withColumn("score", label_by_assignment())
+        scored = found.withColumn("score", label_by_form())
     else:
-        scored = model.transform(_vectors(found)).withColumn("score", vector_to_array("probability")[1])
+        judged = vector_to_array("probability")[1]
+        scored = model.transform(_vectors(found)).withColumn("score", F.greatest(judged, label_by_form()) if labelled is None else judged)
     return scored.where("score >= 0.5").select("doc_id", "start", F.col("length").cast("int").alias("length"), "value", "score")
 
 
