@@ -1,7 +1,8 @@
 """Secrets in texts: long tokens, of which a random forest removes the false findings.
 
 Every run of at least 16 token characters with a digit is a candidate, and so is
-every key in a provider's known format. A forest of decision trees judges it by
+every key in a provider's known format, and whatever is assigned to the name of a
+credential: in quotes up to the closing one, else up to white space. A forest of decision trees judges it by
 its length, how often its characters change kind, how much of it is made of
 common words, the path of the document, and the words beside it. The forest
 learns from labelled findings. Where no one has labelled any,
@@ -26,22 +27,40 @@ KNOWN_KEY = (
     r"|SG\.[\w\-]{16,}\.[\w\-]{16,}|eyJ[\w\-]{8,}\.[\w\-]{8,}\.[\w\-]*)(?![A-Za-z0-9])"
 )
 # An equals sign parts a name from its value, unless it pads the end of a token.
-TOKEN = r"(?=[A-Za-z_+/\-]{0,40}[0-9])[A-Za-z0-9_+/\-]{16,}(?:={1,2}(?![\w+/=\-\"'`]))?"
-CANDIDATE = rf"(?<![\w+/\-]){KNOWN_KEY}|{TOKEN}"
-# Words that announce a credential, and the sign between its name and its value.
-CREDENTIAL_NAME = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth|bearer)"
+TOKEN = r"(?<![\w+/\-])(?=[A-Za-z_+/\-]*+[0-9])[\w+/\-]{16,}+(?:={1,2}(?![\w+/=\-\"'`]))?"
+# Words that announce a credential; not tokenizers, secretaries and authors.
+CREDENTIAL_NAME = (
+    r"(?i:token(?!i[sz])|secret(?!ar)|passw|passphrase|pwd|api.?key|access.?key|private.?key|credential|auth(?!or(?!i[sz]))|bearer)"
+)
+PASSWORD_NAME = r"(?i:passw|passphrase|pwd)"
+SCHEME = r"(?i:bearer|basic|digest|token)[ \t]{1,3}"
+# What stands between a name and its value: the rest of the name, perhaps a type, and the sign.
+SIGN = rf"""[\w.\-]{{0,40}}["'`\]]{{0,2}}[ \t]{{0,20}}(?::[ \t]?\w{{1,20}}[ \t]{{0,3}})?(?:={{1,3}}>?|:=?)[ \t]{{0,20}}(?:{SCHEME})?[a-z]?["'`]?"""
+QUOTED = r"""(?<=")(?:[^"\\\r\n]|\\.)++(?=")|(?<=')(?:[^'\\\r\n]|\\.)++(?=')|(?<=`)[^`\r\n]++(?=`)"""
+UNQUOTED = rf"""(?<![a-z])(?!{SCHEME}|[=:>]|\w{{1,20}}[ \t]{{0,3}}=[ \t]{{0,20}}["'`])[^\s"'`]*[^\s"'`,;.)\]}}>]"""
+# What comes before the name only saves time: few places have a sign just before them, or a scheme.
+ASSIGNED_VALUE = (
+    r"""(?:(?<=[=:>"'`])|(?<=[ \t])(?:(?<=[=:> \t][ \t])|(?<=(?i:arer|asic|gest|oken)[ \t])))"""
+    rf"(?<={CREDENTIAL_NAME}{SIGN})(?:{QUOTED}|{UNQUOTED})"
+)
+CANDIDATE = rf"(?<![\w+/\-])(?:{ASSIGNED_VALUE}|(?=[\w+/\-]{{15}}|SG\.|eyJ)(?:{KNOWN_KEY}|{TOKEN}))"
 ASSIGNED = r"""(=|:|=>)\s*["'`]?$"""
-# The name right before the sign, so that a value without quotes belongs to it.
-SET = rf"""{CREDENTIAL_NAME}[\w.\-]*["'`\]]*\s*(=|:|=>)\s*["'`]?$"""
 BEARER = r"(?i)\b(bearer|authorization[\"'`]?\s*[:=]\s*[\"'`]?\w+)\s+$"
+# Code that fetches a value, and marks that stand for one.
+REFERENCE = r"^([A-Za-z_]\w*(\.[A-Za-z_]\w*)*[(\[].*|[A-Za-z_]+(\.[A-Za-z_]+)+|\$[A-Z({].*|[<{%*].*)$"
 EXAMPLE_PATH = r"(?i)(test|example|sample|mock|fixture|demo)"
-CONTEXT_CHARS = 40
+# How far before a value its name may begin, and how near a credential's name tells something without a sign.
+CONTEXT_CHARS = 160
+NEAR_CHARS = 40
+# Secrets from this length on are removed wherever they stand; shorter ones could be part of other words.
+UNMISTAKABLE = 8
 # A letter run is a common word if the texts hold it so often as a word.
 COMMON_WORD = 20
 # Most labelled findings that the forest learns from.
 TRAINING_ROWS = 20_000
 FEATURES = (
-    "length", "transitions", "dictionary", "path_depth", "path_example", "names_credential", "assigned", "quoted", "set", "bearer", "known_key",
+    "length", "transitions", "dictionary", "path_depth", "path_example", "names_credential", "assigned", "quoted", "set",
+    "names_password", "bearer", "known_key",
 )
 REDACTED = "[secret]"
 
@@ -65,7 +84,8 @@ def candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", path
     pieces = F.expr(
         "transform(sequence(0, size(found) - 1), n -> named_struct('start', starts[n], 'value', found[n],"
         # The name of a value can itself be a candidate, so the one before belongs to the context.
-        f" 'before', right(concat(coalesce(right(get(found, n - 1), {CONTEXT_CHARS}), ''), right(gaps[n], {CONTEXT_CHARS})), {CONTEXT_CHARS}),"
+        f" 'before', right(concat(coalesce(right(get(gaps, n - 1), {CONTEXT_CHARS}), ''), coalesce(right(get(found, n - 1), {CONTEXT_CHARS}), ''),"
+        f" right(gaps[n], {CONTEXT_CHARS})), {CONTEXT_CHARS}),"
         f" 'after', left(gaps[n + 1], {CONTEXT_CHARS})))"
     )
     one = found.withColumn("starts", starts).withColumn("pieces", pieces).select("doc_id", "path", F.inline("pieces"))
@@ -80,10 +100,11 @@ def candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", path
         ((F.length(kinds) - 1) / F.length("value")).alias("transitions"),
         F.size(F.split("path", "/")).cast("double").alias("path_depth"),
         flag(F.col("path").rlike(EXAMPLE_PATH)).alias("path_example"),
-        flag(before.rlike(CREDENTIAL_NAME)).alias("names_credential"),
+        flag(F.right(before, F.lit(NEAR_CHARS)).rlike(CREDENTIAL_NAME)).alias("names_credential"),
         flag(before.rlike(ASSIGNED)).alias("assigned"),
         flag(after.rlike("^[\"'`]")).alias("quoted"),
-        flag(before.rlike(SET)).alias("set"),
+        flag(before.rlike(f"{CREDENTIAL_NAME}{SIGN}$")).alias("set"),
+        flag(before.rlike(f"{PASSWORD_NAME}{SIGN}$")).alias("names_password"),
         flag(before.rlike(BEARER)).alias("bearer"),
         flag(F.col("value").rlike(f"^{KNOWN_KEY}$")).alias("known_key"),
     )
@@ -99,8 +120,18 @@ def add_dictionary(found: DataFrame, docs: DataFrame, text: str = "text") -> Dat
 
 
 def label_by_form() -> Column:
-    """1.0 for a known key, the token of a bearer header and what is assigned to the name of a credential, else 0.0."""
-    return F.greatest("known_key", "bearer", "set", F.col("names_credential") * F.col("assigned") * F.col("quoted"))
+    """1.0 for a known key, the token of a bearer header and what is assigned to the name of a credential, else 0.0.
+
+    Assigned numbers, common words and references to a value elsewhere do not
+    count, but a password may be a number, or a word in quotes.
+    """
+    value, quoted = F.col("value"), F.col("quoted") == 1
+    plain = (F.col("dictionary") >= 0.5) | value.rlike("^[0-9.,]+$") | (F.col("length") < 4)
+    fetched = ~quoted & value.rlike(REFERENCE)
+    password = (F.col("names_password") == 1) & ~value.rlike(r"\s") & (quoted | value.rlike("[^A-Za-z]"))
+    telling = value.rlike(f"^{TOKEN}$") | (~fetched & (~plain | password))
+    assigned = F.greatest("set", F.col("names_credential") * F.col("assigned") * F.col("quoted"))
+    return F.greatest("known_key", "bearer", assigned * telling.cast("double"))
 
 
 def _vectors(found: DataFrame) -> DataFrame:
@@ -146,15 +177,20 @@ def find_secrets(
 def redact(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", path: str | None = "source") -> DataFrame:
     """All rows of ``docs``, with ``REDACTED`` in place of each secret; ``n_chars``, if there, follows the text.
 
-    A secret is removed wherever it stands in the documents of the same id.
+    A secret is removed wherever it stands in the documents of the same id; one
+    that is short or all letters, only where it stands as a value.
     """
     owner, values = unused(docs, "owner"), unused(docs, "secrets")
     found = find_secrets(docs, None, doc_id, text, path).groupBy(F.col("doc_id").alias(owner))
     # Longest first, so that no secret is cut by one that it contains.
     ordered = F.reverse(F.array_sort(F.collect_set(F.struct(F.length("value").alias("n"), "value"))))["value"]
     rows = docs.join(settled(found.agg(ordered.alias(values))), column(doc_id).eqNullSafe(F.col(owner)), "left")
-    clean = F.aggregate(F.coalesce(F.col(values), F.array().cast("array<string>")), column(text), lambda t, x: F.replace(t, x, F.lit(REDACTED)))
-    rows = rows.withColumn(text, clean)
+    body = column(text)
+    kept = lambda value: F.when(F.array_contains(values, value), F.lit(REDACTED)).otherwise(F.coalesce(value, F.lit("")))
+    pieces = F.zip_with(F.split(body, CANDIDATE, -1), F.regexp_extract_all(body, F.lit(CANDIDATE), F.lit(0)), lambda gap, value: F.concat(gap, kept(value)))
+    unmistakable = F.filter(values, lambda x: (F.length(x) >= UNMISTAKABLE) & x.rlike("[A-Za-z]") & x.rlike("[^A-Za-z]") | x.rlike(f"^{TOKEN}$"))
+    clean = F.aggregate(unmistakable, F.array_join(pieces, ""), lambda t, x: F.replace(t, x, F.lit(REDACTED)))
+    rows = rows.withColumn(text, F.when(F.col(values).isNull(), body).otherwise(clean))
     if "n_chars" in docs.columns:
         length = F.length(column(text)).cast(docs.schema["n_chars"].dataType)
         rows = rows.withColumn("n_chars", F.when(F.col(values).isNotNull(), length).otherwise(F.col("n_chars")))
