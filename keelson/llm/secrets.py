@@ -54,8 +54,8 @@ CONTEXT_CHARS = 160
 NEAR_CHARS = 40
 # Secrets from this length on are removed wherever they stand; shorter ones could be part of other words.
 UNMISTAKABLE = 8
-# A letter run is a common word if the texts hold it so often as a word.
-COMMON_WORD = 20
+# A letter run is a common word if it makes up this share of all words of the texts.
+COMMON_SHARE = 1e-5
 # Most labelled findings that the forest learns from.
 TRAINING_ROWS = 20_000
 FEATURES = (
@@ -111,10 +111,16 @@ def candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", path
 
 
 def add_dictionary(found: DataFrame, docs: DataFrame, text: str = "text") -> DataFrame:
-    """``found`` with ``dictionary``, the share of each value that common words of ``docs`` cover."""
+    """``found`` with ``dictionary``, the share of each value that common words of ``docs`` cover.
+
+    ``found`` holds all candidates of ``docs``; letters within them are no words.
+    """
     parts = found.select("value").distinct().select("value", F.explode(F.regexp_extract_all(F.lower("value"), F.lit("[a-z]{3,}"), F.lit(0))).alias("word"))
-    words = docs.select(F.explode(F.split(F.lower(column(text)), "[^a-z]+")).alias("word")).where(F.length("word") >= 3)
-    common = words.groupBy("word").count().where(F.col("count") >= COMMON_WORD).select("word")
+    words = lambda frame, name, sign: frame.select(F.explode(F.split(F.lower(column(name)), "[^a-z]+")).alias("word"), F.lit(sign).alias("n"))
+    counted = words(docs, text, 1).union(words(found, "value", -1)).where(F.length("word") >= 3)
+    counted = settled(counted.groupBy("word").agg(F.sum("n").alias("n")).where("n > 0"))
+    total = counted.agg(F.sum("n")).first()[0] or 0
+    common = counted.where(F.col("n") >= COMMON_SHARE * total).select("word")
     covered = parts.join(common, "word").groupBy("value").agg(F.sum(F.length("word")).alias("covered"))
     return found.join(covered, "value", "left").withColumn("dictionary", F.coalesce("covered", F.lit(0)) / F.col("length")).drop("covered")
 
