@@ -19,7 +19,7 @@ from keelson.sources.tables import RetailTables
 
 SEASON = [f"month_{m}" for m in range(1, 13)]
 FEATURES = ["recent", "latest", "year_ago", *SEASON]
-# With fewer months to learn from, the moving average is the forecast.
+# With fewer months to learn from, the model has no forecast.
 LEAST_TRAINING_MONTHS = 100
 
 
@@ -50,7 +50,9 @@ def demand_model_backtest(
 
     The model learns from the months before the first test month alone. A robust
     loss, in which a product counts as much as it sells, keeps the absolute error
-    low. Months with fewer than ``window`` months before them have no row.
+    low. Months with fewer than ``window`` months before them have no row. With
+    fewer than ``LEAST_TRAINING_MONTHS`` rows to learn from there is no model, and
+    its forecast is null.
     """
     months = test_months(first_test_month, last_test_month)
     checkpoint_root(spark)
@@ -60,7 +62,7 @@ def demand_model_backtest(
     training = rows.where(F.col("month") < F.lit(months[0]))
     tests = rows.where(F.col("month").isin(months))
     if training.count() < LEAST_TRAINING_MONTHS:
-        forecast = F.col("baseline_forecast")
+        forecast = F.lit(None).cast("double")
     else:
         learner = LinearRegression(labelCol="share", weightCol="level", loss="huber", epsilon=1.1, regParam=0.001)
         tests = learner.fit(training).transform(tests)

@@ -39,3 +39,11 @@ def test_later_months_do_not_change_a_forecast(spark):
 
     assert len(forecasts("1")) == 12
     assert forecasts("1") == forecasts("5000")
+
+
+def test_too_few_months_give_no_model_forecast(spark):
+    days = [dt.date(2023 + m // 12, m % 12 + 1, 5) for m in range(39)]
+    t = tables(spark, products=[product(1, "P1")], product_variants=[variant(1, 1)],
+               store_orders=[order(i, placed_at=f"{d} 10:00:00") for i, d in enumerate(days)], order_items=[line(i, i, 1, "2") for i in range(39)])
+    rows = demand_model.demand_model_backtest(spark, t).collect()
+    assert rows and all(r.model_forecast is None and r.baseline_forecast == 2 for r in rows)
