@@ -61,14 +61,8 @@ def weighted_similarity(one: str, two: str) -> Column:
     return both / (F.size(one) + F.size(two) - both)
 
 
-def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id", item_text: str = "text"
-) -> DataFrame:
-    """One row per document and item that it holds: where the best window starts, in words, its distance and similarity.
-
-    Rows that share an id, or have none, count as one document. Items of fewer
-    than five words tell nothing and are never found; repeated items are.
-    """
+def _alike(docs: DataFrame, benchmark: DataFrame, doc_id: str, text: str, item_id: str = "item_id", item_text: str = "text") -> DataFrame:
+    """Every window that resembles an item, with the id of its document and ``mark``, the hash of the text it is in."""
     items = settled(
         benchmark.select(column(item_id).alias("item_id"), shingle_hashes(column(item_text)).alias("item"))
         .where(F.size("item") > 0).withColumn("length", F.size("item")).withColumn("item_print", simhash("item"))
@@ -90,7 +84,7 @@ def find_leaks(
 
     found = bound(shingle_hashes(F.col("text")), lambda x: F.transform("begins", lambda b: window(x, b)))
     windows = rows.join(begins, (F.col("mark") == F.col("own_mark")) & F.col("doc_id").eqNullSafe(F.col("own_id")))
-    windows = windows.select("doc_id", F.inline(found)).distinct().withColumn("print", simhash("found"))
+    windows = windows.select("doc_id", "mark", F.inline(found)).distinct().withColumn("print", simhash("found"))
 
     keyed = windows.select("*", F.posexplode(F.array(*[_block("print", i) for i in range(BLOCKS)])).alias("block", "value"))
     near = F.explode(F.array(*map(F.lit, _near_values())))
@@ -98,7 +92,18 @@ def find_leaks(
     stored = stored.select("*", near.alias("flip")).withColumn("value", F.col("own").bitwiseXOR(F.col("flip"))).drop("own", "flip")
     distance = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print")))
     met = keyed.join(shared(stored), ["length", "block", "value"]).withColumn("distance", distance).where(F.col("distance") <= RADIUS)
-    judged = met.withColumn("similarity", weighted_similarity("found", "item")).where(F.col("similarity") >= THRESHOLD)
+    return met.withColumn("similarity", weighted_similarity("found", "item")).where(F.col("similarity") >= THRESHOLD)
+
+
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id", item_text: str = "text"
+) -> DataFrame:
+    """One row per document and item that it holds: where the best window starts, in words, its distance and similarity.
+
+    Rows that share an id, or have none, count as one document. Items of fewer
+    than five words tell nothing and are never found; repeated items are.
+    """
+    judged = _alike(docs, benchmark, doc_id, text, item_id, item_text)
     best = F.max_by(F.struct("start_word", "length", "distance", "similarity"), F.struct("similarity", -F.col("start_word")))
     return judged.groupBy("doc_id", "item_id").agg(best.alias("best")).select(
         "doc_id", "item_id", F.col("best.start_word").alias("start_word"), (F.col("best.length") + SHINGLE_WORDS - 1).alias("n_words"),
@@ -107,10 +112,10 @@ def find_leaks(
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without those that hold a benchmark item."""
-    leaked = unused(docs, "leaked_id")
-    leaks = settled(find_leaks(docs, benchmark, doc_id, text).select(F.col("doc_id").alias(leaked)).distinct())
-    return docs.join(leaks, column(doc_id).eqNullSafe(F.col(leaked)), "left_anti")
+    """``docs`` without the rows that hold a benchmark item; others that share their id, or have none either, stay."""
+    leaked, mark = unused(docs, "leaked_id"), unused(docs, "leaked_mark")
+    leaks = settled(_alike(docs, benchmark, doc_id, text).select(F.col("doc_id").alias(leaked), F.col("mark").alias(mark)).distinct())
+    return docs.join(leaks, (F.xxhash64(column(text)) == F.col(mark)) & column(doc_id).eqNullSafe(F.col(leaked)), "left_anti")
 
 
 def leaked_documents(spark: SparkSession, source: str) -> DataFrame:

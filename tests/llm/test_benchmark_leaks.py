@@ -38,7 +38,7 @@ def made():
         changed = words[:-3] + ["other"] * 3
         for k, passage in enumerate((words, changed, words[: len(words) // 2], [w.upper() + "," for w in words], [*words[:20], "new", *words[20:]])):
             docs.append((100 + 10 * i + k, " ".join([*say(k * 9), *passage, *say(20 * (k % 2))])))
-    return [*docs, (3, items[4][1]), (None, items[5][1])], items
+    return [*docs, (3, items[4][1]), (None, items[5][1]), (None, "a clean text that has no id either")], items
 
 
 def test_leaks_equal_a_comparison_of_all_windows(spark):
@@ -49,8 +49,8 @@ def test_leaks_equal_a_comparison_of_all_windows(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == plainly(docs, items)
     clean = leaks.without_leaks(frame, benchmark)
     assert clean.columns == frame.columns
-    bad = {i for i, _ in plainly(docs, items)}
-    assert sorted(r.doc_id for r in clean.collect()) == sorted(i for i, _ in docs if i not in bad)
+    kept = {(r.doc_id, r.text) for r in clean.collect()}
+    assert kept == {row for row in docs if not plainly([row], items)} and {i for i, _ in kept} >= {3, None}
 
 
 def test_empty_tables(spark):
