@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from keelson.llm.frames import column, settled
 
-WORD = "[A-Za-zÀ-ÿ]+"
+LETTER = "A-Za-zÀ-ÿ"
 LEAST_LENGTH = 7
 LEAST_COUNT = 2
 # A near word is the form of another if it is so many times as common.
@@ -44,7 +44,7 @@ def word_counts(docs: DataFrame, text: str = "text", least_length: int = LEAST_L
 
     Only A to Z are folded to lower case. Null text has no words.
     """
-    words, other = re.compile(WORD), re.compile(f"[^{WORD[1:-1]}")
+    words, other = re.compile(f"[{LETTER}]{{{least_length},}}"), re.compile(f"[^{LETTER}]")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -56,8 +56,7 @@ def word_counts(docs: DataFrame, text: str = "text", least_length: int = LEAST_L
                     end = gap.start() if gap else len(body)
                     found.update(words.findall(body[at:end].encode().lower().decode()))
                     at = end
-            long = [x for x in found.items() if len(x[0]) >= least_length]
-            yield pa.RecordBatch.from_pydict({"word": pa.array([w for w, _ in long], pa.string()), "n": pa.array([n for _, n in long], pa.int64())})
+            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["word", "n"])
 
     counted = docs.select(column(text).cast("string").alias("text")).mapInArrow(count, "word string, n long")
     return counted.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
