@@ -8,6 +8,7 @@ any slice in constant time.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,8 @@ SPACE_BYTES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 # about a hundred times as much memory, and smaller slices stay in the processor's cache.
 SLICE_BYTES = 1 << 20
 
+_SPACES = bytes(SPACE_BYTES)
+_SPACE = re.compile(b"[" + _SPACES + b"]")
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _CODES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
@@ -66,6 +69,23 @@ def slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[tuple[int
         row = end
 
 
+def passages(text: str, words: int, most_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """``text`` in parts of about ``most_bytes``, each of one text; neighbours share all but one of ``words`` words.
+
+    So every run of ``words`` words lies whole in a part, and a text of any length
+    is scanned in little memory.
+    """
+    data, at, size = text.encode().rstrip(_SPACES), 0, most_bytes
+    while gap := _SPACE.search(data, at + size):
+        head, *shared = data[at : gap.start()].rsplit(None, words - 1)
+        if len(shared) < words - 1 or not head.strip():  # too few words for their length
+            size *= 2
+            continue
+        yield pa.array([data[at : gap.start()].decode()], pa.large_string())
+        at, size = at + len(head), most_bytes
+    yield pa.array([data[at:].decode()], pa.large_string())
+
+
 class Scan:
     """Byte and word positions of a run of texts.
 
