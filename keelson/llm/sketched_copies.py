@@ -114,78 +114,94 @@ def _joined(count: int, one: np.ndarray, two: np.ndarray) -> np.ndarray:
         label = low
 
 
-def _links(item: pa.Array, one: np.ndarray, two: np.ndarray) -> pa.Table:
-    root = _joined(len(item), one, two)
-    some = np.flatnonzero(root != np.arange(len(item)))
-    return pa.table({"a": item.take(pa.array(some)), "b": item.take(pa.array(root[some]))})
-
-
 def _groups(task: pa.Table) -> tuple[pa.Table, np.ndarray]:
     """The task's rows, sorted by group, and where each group begins, with the end as last entry."""
-    task = task.sort_by([(x, "ascending") for x in ("lead", "left", "right")]).combine_chunks()
+    task = task.sort_by([(x, "ascending") for x in ("lead", "left", "right", "item")]).combine_chunks()
     lead = np.asarray(task["lead"].combine_chunks().dictionary_encode().indices)
     left, right = task["left"].to_numpy(), task["right"].to_numpy()
     change = (lead[1:] != lead[:-1]) | (left[1:] != left[:-1]) | (right[1:] != right[:-1])
     return task, np.concatenate([[0], np.flatnonzero(change) + 1, [len(task)]])
 
 
-def _compare_sketches(task: pa.Table) -> pa.Table:
-    """Links of items of one group that may be similar by their sketches."""
-    task, bounds = _groups(task)
+def _likely(task: pa.Table, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows of one group that may be similar by their sketches, enough to connect all such rows.
+
+    All are compared with the first of their group, and then with each other
+    unless both are linked to the first.
+    """
     sketch = np.frombuffer(b"".join(task["registers"].to_pylist()), np.uint8).reshape(len(task), REGISTERS)
-    sizes = task["size"].to_numpy()
-    later = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(task)) - 1
-    total, found, row = np.concatenate([[0], np.cumsum(later)]), [], 0
-    while row < len(task):
-        end = max(row + 1, int(np.searchsorted(total, total[row] + _TOGETHER, side="right")) - 1)
-        one = np.repeat(np.arange(row, end), later[row:end])
-        two = one + 1 + np.arange(len(one)) - (total[one] - total[row])
+    sizes, rows = task["size"].to_numpy(), np.arange(len(task))
+    first, end = np.repeat(bounds[:-1], np.diff(bounds)), np.repeat(bounds[1:], np.diff(bounds))
+    joined = np.concatenate([
+        may_be_linked(sketch[i : i + _TOGETHER], sketch[first[i : i + _TOGETHER]], sizes[i : i + _TOGETHER], sizes[first[i : i + _TOGETHER]])
+        for i in range(0, len(task), _TOGETHER)
+    ])
+    found = [(rows[joined], first[joined])]
+    # Those left apart look at the whole group, but at each other only once.
+    apart = np.flatnonzero(~joined)
+    total, at = np.concatenate([[0], np.cumsum((end - first)[apart])]), 0
+    while at < len(apart):
+        upto = max(at + 1, int(np.searchsorted(total, total[at] + _TOGETHER, side="right")) - 1)
+        one = np.repeat(apart[at:upto], np.diff(total[at : upto + 1]))
+        two = first[one] + np.arange(len(one)) - np.repeat(total[at:upto] - total[at], np.diff(total[at : upto + 1]))
+        once = joined[two] | (two > one)
+        one, two = one[once], two[once]
         likely = may_be_linked(sketch[one], sketch[two], sizes[one], sizes[two])
         found.append((one[likely], two[likely]))
-        row = end
-    return _links(task["item"].combine_chunks(), *(np.concatenate(x) for x in zip(*found, strict=True)))
+        at = upto
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
 
+def _compare(task: pa.Table, percent: int) -> pa.Table:
+    """Links (a, b) that connect the texts of a group whose full sets are similar enough.
 
-def _compare_sets(task: pa.Table, percent: int) -> pa.Table:
-    """Links of texts of one group whose full sets are similar enough."""
+    Only texts that likelihood connects are compared.
+    """
     task, bounds = _groups(task)
-    found = []
-    for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
-        parts = [(row + o, h) for row, _, o, h in shingle_sets(task["text"][begin:end].combine_chunks())]
+    cluster = _joined(len(task), *_likely(task, bounds))
+    order = np.argsort(cluster, kind="stable")
+    edges = np.concatenate([[0], np.flatnonzero(np.diff(cluster[order])) + 1, [len(task)]])
+    texts, found = task["text"].combine_chunks(), [(order[:0], order[:0])]
+    for i in np.flatnonzero(np.diff(edges) > 1):
+        rows = order[edges[i] : edges[i + 1]]
+        parts = [(row + o, h) for row, _, o, h in shingle_sets(texts.take(pa.array(rows)))]
         owner, hashes = (np.concatenate(x) for x in zip(*parts, strict=True))
-        common = shared_items(owner, hashes, end - begin)
-        sizes = np.bincount(owner, minlength=end - begin)
+        common, sizes = shared_items(owner, hashes, len(rows)), np.bincount(owner, minlength=len(rows))
         near = (common > 0) & (100 * common >= percent * (sizes[:, None] + sizes[None, :] - common))
         one, two = np.nonzero(np.triu(near, 1))
-        found.append((begin + one, begin + two))
-    return _links(task["item"].combine_chunks(), *(np.concatenate(x) for x in zip(*found, strict=True)))
+        found.append((rows[one], rows[two]))
+    root = _joined(len(task), *(np.concatenate(x) for x in zip(*found, strict=True)))
+    some, item = np.flatnonzero(root != np.arange(len(task))), task["item"].combine_chunks()
+    return pa.table({"a": item.take(pa.array(some)), "b": item.take(pa.array(root[some]))})
 
 
 def _connected(members: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``(node, component)`` of what ``compare`` links within the groups of ``members(lead, item, size)``.
 
-    ``lead`` is a member of its group. ``compare`` is given the members of each
-    task (lead, item, left, right) and returns links (a, b).
+    ``compare`` is given the members of each task (lead, item, left, right) and
+    returns links (a, b).
     """
     number = lambda blocks, seed=0: F.pmod(F.xxhash64("item", F.lit(seed)), blocks)
     every = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
     blocks = F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("size") / BLOCK_SHINGLES))
-    sized = settled(members.join(members.groupBy("lead").agg(blocks.alias("blocks")), "lead"))
-    others = sized.where("item != lead").select("lead", "item", number(F.col("blocks")).alias("left"))
-    dealt = others.union(sized.where("item = lead").select("lead", "item", every("blocks")))
+    sized = settled(members.join(members.groupBy("lead").agg(blocks.alias("blocks"), F.min("item").alias("first")), "lead"))
+    others = sized.where("item != first").select("lead", "item", number(F.col("blocks")).alias("left"))
+    dealt = others.union(sized.where("item = first").select("lead", "item", every("blocks")))
     links = settled(compare(dealt.withColumn("right", F.col("left"))))
     found = connected_components(links)
     large = sized.where("blocks > 1")
     if large.isEmpty():
         return found
-    root = F.coalesce("component", "item")
-    large = settled(large.join(found, F.col("item") == F.col("node"), "left").select("lead", "item", "size", "blocks", root.alias("root")))
-    heads = large.where("item = lead").select("lead", F.col("root").alias("head"))
+    large = settled(large.join(found, F.col("item") == F.col("node"), "left").withColumn("root", F.coalesce("component", "item")))
+    heads = large.where("item = first").select("lead", F.col("root").alias("head"))
     apart = settled(large.join(heads, "lead").where("root != head").select("lead", "item", "size", "blocks"))
+    if apart.isEmpty():
+        return found
     parts = settled(apart.groupBy("lead").agg(blocks.alias("parts")))
     left = apart.join(parts, "lead").select("lead", "item", number(F.col("parts"), 1).alias("left"), every("blocks").alias("right"))
     right = large.join(parts, "lead").select("lead", "item", every("parts").alias("left"), number(F.col("blocks")).alias("right"))
-    return connected_components(links.union(settled(compare(left.union(right).distinct()))))
+    more = settled(compare(left.union(right).distinct()))
+    return connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
 
 def _task(tasks: int) -> Column:
@@ -222,23 +238,16 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", per
     banded = banded.select("item", "size", F.xxhash64(band).alias("band"))
     shared = banded.groupBy("band").agg(F.min("item").alias("lead"), F.max("item").alias("last")).where("lead != last").drop("last")
     members = settled(banded.join(shared, "band").select("lead", "item", "size").distinct())
-
-    sketches = contents.select("item", "size", "registers")
-    some = 1 + members.count() // (4 * BLOCK_TEXTS)
-    likely = _connected(members, lambda dealt: dealt.join(sketches, "item").groupBy(_task(some)).applyInArrow(_compare_sketches, "a binary, b binary"))
-
-    clusters = settled(likely.select(F.col("component").alias("lead"), F.col("node").alias("item")).join(contents.select("item", "size", "first_id"), "item"))
-    tasks = 1 + (clusters.agg(F.sum("size")).first()[0] or 0) // BLOCK_SHINGLES
-
-    def compare(dealt: DataFrame) -> DataFrame:
-        wanted = dealt.groupBy("item").agg(F.collect_list(F.struct("lead", "left", "right")).alias("groups"))
-        wanted = wanted.join(clusters.select("item", "first_id"), "item")
-        own = rows.join(wanted, (F.col("content") == F.col("item")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
-        return own.select("item", "text", F.inline("groups")).groupBy(_task(tasks)).applyInArrow(
-            lambda task: _compare_sets(task, percent), "a binary, b binary"
-        )
-
-    linked = _connected(clusters.select("lead", "item", "size"), compare)
+    # Most groups of one lot of copies have leads that meet in a group too; they become one.
+    least = members.groupBy(F.col("item").alias("lead")).agg(F.min("lead").alias("least"))
+    members = settled(members.join(least, "lead").select(F.col("least").alias("lead"), "item", "size").distinct())
+
+    tasks = 1 + (members.agg(F.sum("size")).first()[0] or 0) // BLOCK_SHINGLES
+    met = contents.join(members.select("item").distinct(), "item", "left_semi").select("item", "first_id", "size", "registers")
+    wanted = (F.col("content") == F.col("item")) & F.col("doc_id").eqNullSafe(F.col("first_id"))
+    texts = settled(rows.join(met, wanted).select("item", "text", "size", "registers"))
+    judge = lambda dealt: dealt.join(texts, "item").groupBy(_task(tasks)).applyInArrow(lambda task: _compare(task, percent), "a binary, b binary")
+    linked = _connected(members, judge)
     named = contents.select("item", "first_id").join(linked, F.col("item") == F.col("node"), "left")
     named = settled(named.select("item", "first_id", F.coalesce("component", "item").alias("component")))
     least = named.groupBy("component").agg(F.min("first_id").alias("component_id"))

@@ -47,6 +47,7 @@ def made_rows():
 @pytest.mark.parametrize("block", [copies.BLOCK_TEXTS, 4])
 def test_components_equal_a_comparison_of_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(copies, "BLOCK_TEXTS", block)
+    monkeypatch.setattr(copies, "_TOGETHER", 9 * block)
     rows = made_rows()
     docs = spark.createDataFrame([(*r, b"x", 1) for r in rows], "doc_id long, text string, content binary, size int").repartition(3)
     assert sorted((tuple(r) for r in copies.near_copies(docs).collect()), key=str) == plainly(rows)
