@@ -34,7 +34,7 @@ from keelson.llm.textscan import SLICE_BYTES, Scan, mix, passages, slices
 BLOCK = 128
 # Most documents and bytes of text of one shard.
 SHARD_DOCS = 1 << 16
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 16 << 20
 # Queries are answered in lots of so many bytes of text, each of which is sent to all tasks.
 LOT_BYTES = 1 << 20
 BEST = 10

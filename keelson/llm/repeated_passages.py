@@ -215,6 +215,10 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 
 def deduplicated_documents(spark: SparkSession, source: str) -> DataFrame:
-    """What is left of every stored document without its repeated passages."""
+    """What is left of every stored document without its repeated passages.
+
+    ``text`` is the rest as text, in which a character that a cut went through is replaced.
+    """
     found = remove_repeats(documents(spark, source))
-    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), text.alias("text"))

@@ -2,16 +2,20 @@
 
 Every run of at least 16 token characters with a digit is a candidate, and so is
 every key in a provider's known format, and whatever is assigned to the name of a
-credential: in quotes up to the closing one, else up to white space. A forest of decision trees judges it by
-its length, how often its characters change kind, how much of it is made of
-common words, the path of the document, and the words beside it. The forest
-learns from labelled findings. Where no one has labelled any,
-:func:`label_by_form` tells those in a form that credentials have; these count as
-secrets, and the forest learns from them to judge the rest.
+credential: in quotes up to the closing one, else up to white space. A forest of
+decision trees judges it by its length, how its characters change and vary, how
+much of it is made of common words or of words that stand for a secret still to
+come, the path of the document, and the words beside it.
+
+The forest learns from labelled findings. Where no one has labelled any, it learns
+from :func:`made_findings`: random values against placeholders, references,
+numbers and words, in the same places of made-up lines.
 """
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -19,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm.frames import column, documents, settled, unused
+from keelson.session import scratch_path
 
 # Keys that their first characters give away, and signed web tokens.
 KNOWN_KEY = (
@@ -48,6 +53,11 @@ ASSIGNED = r"""(=|:|=>)\s*["'`]?$"""
 BEARER = r"(?i)\b(bearer|authorization[\"'`]?\s*[:=]\s*[\"'`]?\w+)\s+$"
 # Code that fetches a value, and marks that stand for one.
 REFERENCE = r"^([A-Za-z_]\w*(\.[A-Za-z_]\w*)*[(\[].*|[A-Za-z_]+(\.[A-Za-z_]+)+|\$[A-Z({].*|[<{%*].*)$"
+# What placeholders are made of.
+PLACEHOLDER = (
+    "(?i:change|replace|insert|your|example|sample|dummy|fake|test|demo|placeholder|default|todo|none|null|password|passwd|secret|token"
+    "|credential|api|key|value|here|this|user|admin|foo|bar|x{3,}|0{4,}|1234567890|123456|12345|1234|me$)"
+)
 EXAMPLE_PATH = r"(?i)(test|example|sample|mock|fixture|demo)"
 # How far before a value its name may begin, and how near a credential's name tells something without a sign.
 CONTEXT_CHARS = 160
@@ -60,8 +70,9 @@ COMMON_SHARE = 1e-5
 TRAINING_ROWS = 20_000
 FEATURES = (
     "length", "transitions", "dictionary", "path_depth", "path_example", "names_credential", "assigned", "quoted", "set",
-    "names_password", "bearer", "known_key",
+    "names_password", "bearer", "known_key", "reference", "number", "placeholder", "variety",
 )
+MADE_ROWS = 10_000
 REDACTED = "[secret]"
 
 
@@ -71,7 +82,7 @@ def candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", path
     Null text has none. ``path`` may be missing; it then tells nothing.
     """
     body = F.coalesce(column(text).cast("string"), F.lit(""))
-    path_column = column(path).cast("string") if path in docs.columns else F.lit(None).cast("string")
+    path_column = column(path).cast("string") if path and path in docs.columns else F.lit(None).cast("string")
     found = docs.select(
         column(doc_id).alias("doc_id"), F.coalesce(path_column, F.lit("")).alias("path"),
         F.regexp_extract_all(body, F.lit(CANDIDATE), F.lit(0)).alias("found"), F.split(body, CANDIDATE, -1).alias("gaps"),
@@ -107,6 +118,10 @@ def candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", path
         flag(before.rlike(f"{PASSWORD_NAME}{SIGN}$")).alias("names_password"),
         flag(before.rlike(BEARER)).alias("bearer"),
         flag(F.col("value").rlike(f"^{KNOWN_KEY}$")).alias("known_key"),
+        flag(~after.rlike("^[\"'`]") & F.col("value").rlike(REFERENCE)).alias("reference"),
+        flag(F.col("value").rlike("^[0-9.,]+$")).alias("number"),
+        (1 - F.length(F.regexp_replace("value", PLACEHOLDER, "")) / F.length("value")).alias("placeholder"),
+        (F.size(F.array_distinct(F.split("value", ""))) / F.least(F.length("value"), F.lit(16))).alias("variety"),
     )
 
 
@@ -125,19 +140,49 @@ def add_dictionary(found: DataFrame, docs: DataFrame, text: str = "text") -> Dat
     return found.join(covered, "value", "left").withColumn("dictionary", F.coalesce("covered", F.lit(0)) / F.col("length")).drop("covered")
 
 
-def label_by_form() -> Column:
-    """1.0 for a known key, the token of a bearer header and what is assigned to the name of a credential, else 0.0.
+# Made-up lines in which a value is a credential, and lines in which it is something else.
+TELLING_LINES = (
+    'password = "{}"', 'token = "{}"', 'api_key: "{}"', '"password": "{}", "x": 1', "db_password: '{}'", 'password: str = "{}"', 'prod_secret_key = "{}"',
+    "API_KEY={}", "api_key: {} and more", "PASSWORD={} run", "secret={}", "token: {}", "export AUTH_TOKEN={}", "Authorization: Bearer {}",
+)
+OTHER_LINES = ("build {} done", "merged commit {} today", 'id = "{}"', "checksum: {}", "Paid with {} today", "see file {} there", 'name: "{}"', "({})")
+PLACEHOLDERS = (
+    "changeme", "change-me-please", "your_api_key", "YOUR-TOKEN-HERE", "example-token-123456", "test_password_1234", "xxxxxxxxxxxxxxxx", "0000000000000000",
+    "00000000-0000-0000-0000-000000000000", "1234567890123456", "insert_key_here", "dummy-secret-0001", "placeholder", "password", "secret123456", "aaaaaaaaaaaaaaaa1",
+)
+REFERENCES = ("get_password(1)", "os.environ[0]", "settings.token", "${SECRET}", "<token>", "config.auth.key", "{{ secret }}", "load_key(path)")
 
-    Assigned numbers, common words and references to a value elsewhere do not
-    count, but a password may be a number, or a word in quotes.
-    """
-    value, quoted = F.col("value"), F.col("quoted") == 1
-    plain = (F.col("dictionary") >= 0.5) | value.rlike("^[0-9.,]+$") | (F.col("length") < 4)
-    fetched = ~quoted & value.rlike(REFERENCE)
-    password = (F.col("names_password") == 1) & ~value.rlike(r"\s") & (quoted | value.rlike("[^A-Za-z]"))
-    telling = value.rlike(f"^{TOKEN}$") | (~fetched & (~plain | password))
-    assigned = F.greatest("set", F.col("names_credential") * F.col("assigned") * F.col("quoted"))
-    return F.greatest("known_key", "bearer", assigned * telling.cast("double"))
+
+def made_findings(spark: SparkSession, rows: int = MADE_ROWS) -> DataFrame:
+    """Labelled findings in made-up lines: a random value is a secret if its line tells so, or if it has a provider's form."""
+    number = lambda part: F.pmod(F.xxhash64("doc_id", F.lit(part)), F.lit(1 << 20))
+    pick = lambda options, part: F.element_at(F.array(*map(F.lit, options)), (F.pmod(number(part), F.lit(len(options))) + 1).cast("int"))
+    hexes = F.sha2(F.col("doc_id").cast("string"), 256)
+    letters, digits = F.translate(hexes, "0123456789", "ghjkmnpqrs"), F.translate(hexes, "abcdef", "135790")
+    mixed = F.regexp_replace(F.base64(F.unhex(hexes)), "[+/=]", "")
+    size = lambda least, spread: (F.pmod(number("size"), F.lit(spread)) + least).cast("int")
+    cut = lambda value, least, spread: F.substring(value, F.lit(1), size(least, spread))
+    # (value, may be a secret, share of common words in it)
+    kinds = [
+        (cut(mixed, 16, 25), 1, 0), (cut(hexes, 24, 40), 1, 0), (cut(letters, 12, 30), 1, 0), (F.concat(cut(letters, 4, 5), F.substring(digits, 1, 2)), 1, 0),
+        (F.concat(cut(letters, 1, 3), F.lit("@"), F.substring(mixed, 1, 4), F.lit("#"), F.substring(digits, 1, 1)), 1, 0),
+        (F.concat(cut(letters, 5, 3), F.substring(digits, 1, 1)), 1, 0.5), (F.concat(F.substring(mixed, 1, 22), F.lit("==")), 1, 0),
+        (F.concat(cut(letters, 8, 6), letters, F.substring(digits, 1, 1)), 1, 0),
+        (F.concat(F.lit("AKIA"), F.upper(F.substring(letters, 1, 16))), 2, 0),
+        (F.concat(F.lit("eyJ"), F.substring(mixed, 1, 14), F.lit(".eyJ"), cut(mixed, 12, 20), F.lit("."), F.substring(letters, 1, 16)), 2, 0),
+        (pick(PLACEHOLDERS, "value"), 0, 0), (pick(PLACEHOLDERS, "value"), 0, 0.9), (pick(REFERENCES, "value"), 0, 0.2), (cut(digits, 1, 6), 0, 0),
+        (cut(letters, 2, 9), 0, 1), (cut(letters, 2, 9), 0, 1),
+    ]
+    value = F.element_at(F.array(*(F.struct(v.alias("value"), F.lit(s).alias("secret"), F.lit(float(d)).alias("words")) for v, s, d in kinds)),
+                         (F.pmod(number("kind"), F.lit(len(kinds))) + 1).cast("int"))
+    telling = F.pmod(number("line"), F.lit(3)) > 0
+    made = spark.range(rows).withColumnRenamed("id", "doc_id").withColumn("made", value).withColumn("telling", telling)
+    line = F.when(F.col("telling"), pick(TELLING_LINES, "text")).otherwise(pick(OTHER_LINES, "text"))
+    made = made.select("doc_id", F.replace(line, F.lit("{}"), F.col("made.value")).alias("text"), F.col("made.value").alias("made_value"), F.col("made.words").alias("dictionary"),
+                       ((F.col("made.secret") == 2) | (F.col("made.secret") == 1) & F.col("telling")).cast("double").alias("label"))
+    made = settled(made)
+    found = candidates(made, path=None).withColumnRenamed("doc_id", "id")
+    return found.join(made, (F.col("id") == F.col("doc_id")) & F.col("value").contains(F.col("made_value"))).select("value", *FEATURES, "label")
 
 
 def _vectors(found: DataFrame) -> DataFrame:
@@ -156,8 +201,17 @@ def train(labelled: DataFrame, label: str = "label", most_rows: int = TRAINING_R
     rows = labelled.where(F.pmod(F.xxhash64("value"), F.lit(share)) == 0)
     if rows.select(label).distinct().count() < 2:
         return None
-    forest = RandomForestClassifier(labelCol=label, featuresCol="features", numTrees=20, maxDepth=5, seed=1)
-    return forest.fit(_vectors(rows))
+    forest = RandomForestClassifier(labelCol=label, featuresCol="features", numTrees=24, maxDepth=9, seed=1)
+    # Read back from storage, the forest no longer holds its training summary, and with it the session.
+    path = scratch_path(labelled.sparkSession, "forest")
+    forest.fit(_vectors(rows)).save(path)
+    return RandomForestClassificationModel.load(path)
+
+
+@cache
+def built_in_forest(spark: SparkSession) -> RandomForestClassificationModel:
+    """The forest that made-up findings give, trained once in a session."""
+    return train(settled(made_findings(spark)))
 
 
 def find_secrets(
@@ -165,18 +219,13 @@ def find_secrets(
 ) -> DataFrame:
     """The candidates that the forest takes for secrets: doc_id, start, length, value, score.
 
-    ``labelled`` holds findings with all ``FEATURES`` and a 0/1 ``label``, and the
-    forest alone decides. Without it, labels come from the form of the findings,
-    and a form too rare for the forest to learn still counts. With labels of one
-    kind only there is nothing to learn, and the form decides.
+    ``labelled`` holds findings with all ``FEATURES`` and a 0/1 ``label``. Without
+    it, or with labels of one kind only, the forest learns from made-up findings.
     """
     found = settled(add_dictionary(settled(candidates(docs, doc_id, text, path)), docs, text))
-    model = train(found.withColumn("label", label_by_form()) if labelled is None else labelled)
-    if model is None:
-        scored = found.withColumn("score", label_by_form())
-    else:
-        judged = vector_to_array("probability")[1]
-        scored = model.transform(_vectors(found)).withColumn("score", F.greatest(judged, label_by_form()) if labelled is None else judged)
+    model = None if labelled is None else train(labelled)
+    model = model or built_in_forest(docs.sparkSession)
+    scored = model.transform(_vectors(found)).withColumn("score", vector_to_array("probability")[1])
     return scored.where("score >= 0.5").select("doc_id", "start", F.col("length").cast("int").alias("length"), "value", "score")
 
 
