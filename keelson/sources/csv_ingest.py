@@ -4,9 +4,9 @@ Every ``*.csv`` file of a folder becomes the table named by its stem in a raw
 namespace (``raw`` by default), one string column per header name, values
 exactly as written: no trimming, no type inference, empty fields as empty
 text. Files are read with standard CSV quoting (doubled quotes, line breaks
-inside quotes), so ``multiLine`` is on and each file is read by one task;
-pass ``multi_line=False`` for files known to hold no quoted line breaks to
-let Spark split them.
+inside quotes), each by as many tasks as its size asks for
+(:mod:`keelson.sources.csv_records`); pass ``multi_line=False`` for files known
+to hold no quoted line breaks to save the pass that counts quotes.
 
 Loading is append-only and all or nothing per file: the rows of a file are
 written by one Spark job, so a failure (for instance a row of the wrong
@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from keelson.session import scratch_path
+from keelson.sources.csv_records import faulty_records, read_csv
 
 BOM = "﻿"
 RAW_NAMESPACE = "raw"
@@ -171,6 +172,8 @@ def string_schema(names: list[str]) -> T.StructType:
 
 def read_raw_csv(spark: SparkSession, path: str, names: list[str], multi_line: bool = True) -> DataFrame:
     """Rows of one file as all-text columns, empty fields as empty text; a row of another length fails the job."""
+    if multi_line:
+        return read_csv(spark, path, ", ".join(f"{_quote(n)} STRING" for n in names)).na.fill("")
     reader = _reader(spark, multi_line).option("header", True).schema(string_schema(names))
     return reader.option("mode", "FAILFAST").csv(path).na.fill("")
 
@@ -267,6 +270,20 @@ def column_counts(spark: SparkSession, namespace: str, tables: list[str]) -> Dat
     return spark.createDataFrame(rows, "table_name string, column_count int")
 
 
+def audit_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every data row of the folder's files that would make its file's load fail for its width.
+
+    Says where it stands: file, record (its number, from 1), line (the one it
+    begins on), fields and expected_fields. Files without a header have no rows.
+    """
+    found = spark.createDataFrame([], "file string, record long, line long, fields int, expected_fields int")
+    for f in list_csv_files(spark, folder):
+        width = len(read_header(spark, f.path) or ())
+        if width:
+            found = found.union(faulty_records(spark, f.path, width).select(F.lit(f.name), "record", "line", "fields", F.lit(width)))
+    return found
+
+
 # ---------------------------------------------------------------- reload
 
 
@@ -370,6 +387,8 @@ def read_typed_csvs(
     missing = [f"{name}.csv" for name in schemas if name not in present]
     if missing:
         raise IngestError(f"missing files in {folder!r}: {', '.join(missing)}")
+    if multi_line:
+        return {name: read_csv(spark, present[name].path, schema) for name, schema in schemas.items()}
     return {
         name: _reader(spark, multi_line)
         .option("header", True)
