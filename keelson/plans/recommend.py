@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -39,9 +40,7 @@ from keelson.plans.base import (
 )
 from keelson.session import checkpoint_root, scratch_path
 from keelson.sources.tables import RetailTables
-from keelson.sources.versions import latest_run_path, new_run_path
 
-INTERACTION_SCHEMA = "customer_id long, product_id long, product_name string, purchased int"
 DEFAULT_TARGET = 1
 TOP_N = 5
 # Similarities are compared after rounding, so float noise cannot split ties.
@@ -68,49 +67,40 @@ def build_interactions(t: RetailTables, statuses: Sequence[str] = VALID_STATUSES
     )
 
 
-def save_interactions(pairs: DataFrame, path: str) -> str:
-    """Write pairs as CSV with a header row into a new run folder under ``path``.
+# The saved pairs are plain CSV files with a header row, which other tools read too.
+CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-    The new run becomes the saved output (readers take the latest complete
-    run); earlier runs are not deleted. Returns the run folder.
+
+def save_interactions(pairs: DataFrame, table: str) -> DataFrame:
+    """Replace the content of ``table``, a catalog table stored as CSV, by ``pairs``; returns the saved rows.
+
+    A new table gets a folder of its own under the checkpoint folder. It is listed
+    in the catalog only once its first rows are written.
     """
-    run = new_run_path(path)
-    (
-        pairs.write.mode("errorifexists")
-        .option("header", True)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(run)
-    )
-    return run
+    spark = pairs.sparkSession
+    if spark.catalog.tableExists(table):
+        pairs.write.insertInto(table, overwrite=True)
+    else:
+        pairs.write.format("csv").options(**CSV_OPTIONS).option("path", scratch_path(spark, "interactions")).saveAsTable(table)
+    return spark.table(table)
 
 
-def read_interactions(spark: SparkSession, path: str) -> DataFrame:
-    """Read the latest saved pairs under ``path``; raises ``FileNotFoundError`` when none are saved."""
-    run = latest_run_path(spark, path)
-    if run is None:
-        raise FileNotFoundError(f"no saved purchase pairs under {path!r}")
-    return (
-        spark.read.schema(INTERACTION_SCHEMA)
-        .option("header", True)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .csv(run)
-    )
+def _default_table(source: str | RetailTables) -> str:
+    """One table for each source folder, and a new one for a source built from DataFrames."""
+    folder = source if isinstance(source, str) else source.path
+    name = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest() if folder else uuid.uuid4().hex
+    return f"purchase_interactions_{name[:16]}"
 
 
 def purchase_interactions(
     spark: SparkSession,
     source: str | RetailTables,
-    output_path: str | None = None,
+    output_table: str | None = None,
     statuses: Sequence[str] = VALID_STATUSES,
 ) -> DataFrame:
-    """Build the purchase pairs, save them as CSV and return them as saved."""
-    t = RetailTables.of(spark, source)
-    path = output_path or scratch_path(spark, "purchase_interactions")
-    save_interactions(build_interactions(t, statuses), path)
-    return read_interactions(spark, path)
+    """Build the purchase pairs, save them in place of earlier ones and return them as saved."""
+    pairs = build_interactions(RetailTables.of(spark, source), statuses)
+    return save_interactions(pairs, output_table or _default_table(source))
 
 
 def _interaction_pairs_sql() -> str:
@@ -125,29 +115,17 @@ JOIN products p ON p.id = v.product_id WHERE o.status IN ('paid', 'confirmed')
 PURCHASE_INTERACTIONS_SQL = _interaction_pairs_sql()
 
 
-def _default_interactions_path(spark: SparkSession, source: str | RetailTables) -> str:
-    """A stable save location per source folder under the shared checkpoint folder."""
-    folder = source if isinstance(source, str) else source.path
-    if folder is None:
-        return scratch_path(spark, "interactions")
-    digest = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/interactions-{digest}"
-
-
 def interactions_reuse_or_build(
     spark: SparkSession,
     source: str | RetailTables,
-    output_path: str | None = None,
+    output_table: str | None = None,
     refresh: bool = False,
 ) -> DataFrame:
-    """Saved pairs at ``output_path`` when present (and not ``refresh``), else build and save."""
-    path = output_path or _default_interactions_path(spark, source)
-    if not refresh:
-        try:
-            return read_interactions(spark, path)
-        except FileNotFoundError:
-            pass
-    return purchase_interactions(spark, source, path)
+    """The pairs saved in ``output_table`` if it exists (and not ``refresh``), else build and save them."""
+    table = output_table or _default_table(source)
+    if spark.catalog.tableExists(table) and not refresh:
+        return spark.table(table)
+    return purchase_interactions(spark, source, table)
 
 
 INTERACTIONS_REUSE_OR_BUILD_SQL = PURCHASE_INTERACTIONS_SQL
@@ -561,14 +539,14 @@ def recommendation_report(
     source: str | RetailTables,
     target: int | str = DEFAULT_TARGET,
     top_n: int = TOP_N,
-    output_path: str | None = None,
+    output_table: str | None = None,
     refresh: bool = False,
 ) -> DataFrame:
     """End-to-end run: reuse or build pairs, check them, resolve the target, rank its neighbours."""
     t = RetailTables.of(spark, source)
     assert_unique(t.product_variants, "id", "product_variants.id")
     assert_unique(t.products, "id", "products.id")
-    pairs = interactions_reuse_or_build(spark, t, output_path, refresh)
+    pairs = interactions_reuse_or_build(spark, t, output_table, refresh)
     assert_binary(pairs)
     if isinstance(target, str):
         target = resolve_product(spark, t, target, interactions=pairs).first()["product_id"]

@@ -1,9 +1,12 @@
-"""Saved outputs: reuse unless refreshed, new runs never delete earlier ones (rows made up for the tests)."""
+"""Saved outputs: pairs are reused unless refreshed and then replaced; staging keeps its runs (rows made up for the tests)."""
 
 from __future__ import annotations
 
 import os
 import tempfile
+import uuid
+
+from pyspark.sql import functions as F
 
 from builders import line, order, product, tables, variant
 from keelson.plans import recommend, staging
@@ -20,14 +23,23 @@ def _tables(spark, status):
 
 
 def test_saved_pairs_are_reused_until_refresh(spark):
-    path = os.path.join(tempfile.mkdtemp(), "pairs")
+    path = f"pairs_{uuid.uuid4().hex[:8]}"
     first = recommend.interactions_reuse_or_build(spark, _tables(spark, "paid"), path)
     assert [(r.customer_id, r.product_id, r.product_name) for r in first.collect()] == [(5, 1, 'Boia, "grande"\n')]
     reused = recommend.interactions_reuse_or_build(spark, _tables(spark, "cancelled"), path)
     assert reused.count() == 1
     refreshed = recommend.interactions_reuse_or_build(spark, _tables(spark, "cancelled"), path, refresh=True)
     assert refreshed.count() == 0
-    assert len([d for d in os.listdir(path) if d.startswith("run-")]) == 2
+
+
+def test_a_plain_read_of_the_saved_files_gives_the_last_run(spark):
+    table = f"pairs_{uuid.uuid4().hex[:8]}"
+    for customer in (5, 6):
+        pairs = recommend.build_interactions(_tables(spark, "paid"))
+        recommend.save_interactions(pairs.withColumn("customer_id", F.lit(customer).cast("long")), table)
+    folder = spark.sql(f"DESCRIBE FORMATTED {table}").where("col_name = 'Location'").first()["data_type"]
+    rows = spark.read.csv(folder, header=True, escape='"', multiLine=True).collect()
+    assert [tuple(r) for r in rows] == [("6", "1", 'Boia, "grande"\n', "1")]
 
 
 def test_staging_writes_typed_and_quarantined_rows(spark):
