@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from keelson.functions import casefold_key, lower_key
 from keelson.operators.checks import DataCheckError, assert_columns, assert_unique
 from keelson.operators.cooccurrence import cooccurrence_counts
+from keelson.operators.neighbours import most_similar
 from keelson.operators.sizing import bounded_broadcast
 from keelson.plans import sqltext as q
 from keelson.plans.base import (
@@ -487,25 +488,22 @@ def similar_products_all(
     source: str | RetailTables,
     top_n: int = TOP_N,
     interactions: DataFrame | None = None,
-    heavy_threshold: int = 256,
 ) -> DataFrame:
     """Top ``top_n`` neighbours of every bought product."""
-    return top_neighbours(stored_cells(_pairs(spark, source, interactions)), top_n, heavy_threshold)
+    return top_neighbours(stored_cells(_pairs(spark, source, interactions)), top_n)
 
 
-def top_neighbours(cells: DataFrame, top_n: int = TOP_N, heavy_threshold: int = 256) -> DataFrame:
+def top_neighbours(cells: DataFrame, top_n: int = TOP_N) -> DataFrame:
     """``target_id, rank, product_id, similarity`` from stored, distinct buyer cells.
 
-    Positive scores are cut to the top ``top_n`` per target with a window
-    group limit (a partial top-k runs before the shuffle). Targets with fewer
+    Pairs of products that can reach neither one's list are never counted, see
+    :mod:`keelson.operators.neighbours`. Targets with fewer than ``top_n``
     positive neighbours are padded from the ``top_n + 1`` lowest bought ids,
     generated per target from a literal array, so the padding is linear in
     the number of products.
     """
-    sims = similarity_from_pairs(cells, heavy_threshold, checkpointed=True).where(F.col("product_id") != F.col("other_id"))
-    order = [F.round("similarity", RANK_DIGITS).desc(), F.col("other_id").asc()]
-    by_target = Window.partitionBy("product_id").orderBy(*order)
-    positive = sims.withColumn("rank", F.row_number().over(by_target)).where(F.col("rank") <= top_n).drop("rank")
+    positive = most_similar(cells, "customer_id", "product_id", top_n).withColumnsRenamed({"item": "product_id", "other": "other_id"})
+    by_target = Window.partitionBy("product_id").orderBy(F.round("similarity", RANK_DIGITS).desc(), F.col("other_id").asc())
     lowest = [r["product_id"] for r in buyer_counts(cells).select("product_id").orderBy("product_id").limit(top_n + 1).collect()]
     targets = buyer_counts(cells).select("product_id")
     pads = (
