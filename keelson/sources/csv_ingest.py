@@ -21,19 +21,25 @@ folder can live on any file system Spark can read.
 
 from __future__ import annotations
 
+import csv
+import io
+import re
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from keelson.session import scratch_path
 from keelson.sources.csv_records import faulty_records, read_csv
 
-BOM = "﻿"
 RAW_NAMESPACE = "raw"
 LEDGER_TABLE = "_load_ledger"
+# Blank lines, then a record up to the first line break outside quotes.
+FIRST_RECORD = re.compile(rb'(?:\xef\xbb\xbf)?[\r\n]*((?:[^"\n]|"[^"]*")+)\n')
+HEADER_BYTES, MOST_HEADER_BYTES = 1 << 16, 1 << 24
+HEADER_READERS = 32
 
 
 class IngestError(RuntimeError):
@@ -102,22 +108,33 @@ def list_csv_files(spark: SparkSession, folder: str) -> list[CsvFile]:
     return sorted(files, key=lambda f: f.name)
 
 
-def read_header(spark: SparkSession, path: str, multi_line: bool = True) -> list[str] | None:
-    """The first record of a file as a list of names; ``None`` for an empty file.
+def read_header(spark: SparkSession, path: str) -> list[str] | None:
+    """The first record of a file that is no blank line, as a list of names; ``None`` if there is none.
 
-    Only the first record is read (a ``limit(1)`` over the file). A leading
-    byte-order mark is dropped.
+    Only the beginning of the file is read, through Hadoop's ``FileSystem`` and
+    without a Spark job. A leading byte-order mark is dropped.
     """
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    stream = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(place)
     try:
-        first = _reader(spark, multi_line).option("header", False).csv(path).limit(1).collect()
-    except AnalysisException:
-        return None
-    if not first:
-        return None
-    names = ["" if v is None else v for v in first[0]]
-    if names and names[0].startswith(BOM):
-        names[0] = names[0][len(BOM):]
-    return names
+        head, size = b"", HEADER_BYTES
+        while more := bytes(stream.readNBytes(size)):
+            head, size = head + more, len(head) + len(more)
+            if FIRST_RECORD.match(head):
+                break
+            if size > MOST_HEADER_BYTES:
+                raise IngestError(f"{path}: no end of the header within {size} bytes; is a quote left open?")
+    finally:
+        stream.close()
+    found = FIRST_RECORD.match(head)
+    record = (found[1] if found else head).decode("utf-8-sig", "replace").strip("\r\n")
+    return next(csv.reader(io.StringIO(record, newline=""))) if record else None
+
+
+def read_headers(spark: SparkSession, files: list[CsvFile]) -> list[list[str] | None]:
+    """The header of every file, many files at a time."""
+    with ThreadPoolExecutor(HEADER_READERS) as pool:
+        return list(pool.map(lambda f: read_header(spark, f.path), files))
 
 
 def header_issues(file_name: str, names: list[str] | None) -> list[HeaderIssue]:
@@ -142,11 +159,10 @@ def header_issues(file_name: str, names: list[str] | None) -> list[HeaderIssue]:
     return issues
 
 
-def audit_headers(spark: SparkSession, folder: str, multi_line: bool = True) -> DataFrame:
+def audit_headers(spark: SparkSession, folder: str) -> DataFrame:
     """One row per header problem of every CSV file in ``folder``."""
-    issues: list[HeaderIssue] = []
-    for f in list_csv_files(spark, folder):
-        issues.extend(header_issues(f.name, read_header(spark, f.path, multi_line)))
+    files = list_csv_files(spark, folder)
+    issues = [i for f, names in zip(files, read_headers(spark, files), strict=True) for i in header_issues(f.name, names)]
     rows = [(i.file, i.position, i.name, i.issue) for i in issues]
     return spark.createDataFrame(rows, AUDIT_SCHEMA)
 
@@ -192,13 +208,11 @@ def create_raw_tables(
     folder: str,
     namespace: str = RAW_NAMESPACE,
     location: str | None = None,
-    multi_line: bool = True,
 ) -> DataFrame:
     """Create the namespace and one all-text table per CSV header (if absent); list their columns."""
     ensure_namespace(spark, namespace, location)
-    tables = []
-    for f in list_csv_files(spark, folder):
-        names = read_header(spark, f.path, multi_line)
+    tables, files = [], list_csv_files(spark, folder)
+    for f, names in zip(files, read_headers(spark, files), strict=True):
         problems = header_issues(f.name, names)
         if problems:
             raise IngestError(f"{f.name}: header cannot be loaded ({problems[0].issue})")
@@ -212,7 +226,7 @@ def append_file(spark: SparkSession, f: CsvFile, namespace: str, multi_line: boo
 
     The row count is observed during the write itself, not by a second scan.
     """
-    names = read_header(spark, f.path, multi_line)
+    names = read_header(spark, f.path)
     rows = read_raw_csv(spark, f.path, names, multi_line)
     obs = Observation(f"load_{f.stem}")
     counted = rows.observe(obs, F.count(F.lit(1)).alias("rows"))
@@ -243,11 +257,11 @@ def ingest_directory(
 ) -> DataFrame:
     """Audit every header, create missing tables, then append each file: ``table_name, row_count``."""
     files = list_csv_files(spark, folder)
-    problems = audit_headers(spark, folder, multi_line).collect()
+    problems = audit_headers(spark, folder).collect()
     if problems:
         shown = "; ".join(f"{p['file']}: {p['issue']}" for p in problems[:5])
         raise IngestError(f"header audit failed: {shown}")
-    create_raw_tables(spark, folder, namespace, location, multi_line)
+    create_raw_tables(spark, folder, namespace, location)
     loaded = append_directory(spark, folder, namespace, multi_line)
     names = [f.stem for f in files]
     return loaded.select(F.col("table_name"), F.col("rows_appended").alias("row_count")).where(
@@ -277,8 +291,9 @@ def audit_rows(spark: SparkSession, folder: str) -> DataFrame:
     begins on), fields and expected_fields. Files without a header have no rows.
     """
     found = spark.createDataFrame([], "file string, record long, line long, fields int, expected_fields int")
-    for f in list_csv_files(spark, folder):
-        width = len(read_header(spark, f.path) or ())
+    files = list_csv_files(spark, folder)
+    for f, names in zip(files, read_headers(spark, files), strict=True):
+        width = len(names or ())
         if width:
             found = found.union(faulty_records(spark, f.path, width).select(F.lit(f.name), "record", "line", "fields", F.lit(width)))
     return found
@@ -323,14 +338,14 @@ def reload_directory(
     reload on the next run.
     """
     files = list_csv_files(spark, folder)
-    problems = audit_headers(spark, folder, multi_line).collect()
+    problems = audit_headers(spark, folder).collect()
     if problems:
         raise IngestError(f"header audit failed: {problems[0]['file']}: {problems[0]['issue']}")
     ensure_namespace(spark, namespace, location)
     ledger = _read_ledger(spark, namespace)
     result = []
     for f in files:
-        names = read_header(spark, f.path, multi_line)
+        names = read_header(spark, f.path)
         ensure_raw_table(spark, namespace, f.stem, names)
         table = f"{_quote(namespace)}.{_quote(f.stem)}"
         current = spark.table(table).count()
@@ -358,7 +373,7 @@ def reload_directory(
 
 def scan_raw_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """One CSV file as all-text rows, values untouched, empty fields as empty text."""
-    names = read_header(spark, path, multi_line)
+    names = read_header(spark, path)
     if names is None:
         raise IngestError(f"{path} is empty")
     return read_raw_csv(spark, path, names, multi_line)

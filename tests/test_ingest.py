@@ -51,6 +51,27 @@ def test_header_audit_reports_every_problem(spark):
         C.ingest_directory(spark, folder, _ns())
 
 
+def test_headers_are_read_without_jobs_and_up_to_their_end(spark):
+    long_name = "n" * 100_000
+    folder = _folder({f"t{n:02}.csv": b"id,name\n1,x\n" for n in range(40)} | {
+        "quoted.csv": '\ufeff\r\n\n"a ""b""","two\nlines",é\r\n1,2,3\r\n'.encode(),
+        "long.csv": f"id,{long_name}\n".encode() + b"1,2\n" * 50_000,
+        "only.csv": b"id,name",
+        "blank.csv": b"\n\r\n",
+    })
+    spark.sparkContext.setJobGroup("headers", "headers")
+    try:
+        files = C.list_csv_files(spark, folder)
+        names = {f.name: found for f, found in zip(files, C.read_headers(spark, files), strict=True)}
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("headers")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert names["t07.csv"] == names["only.csv"] == ["id", "name"]
+    assert names["quoted.csv"] == ['a "b"', "two\nlines", "é"]
+    assert names["long.csv"] == ["id", long_name]
+    assert names["blank.csv"] is None
+
+
 def test_missing_or_empty_folder_fails(spark):
     with pytest.raises(C.IngestError):
         C.list_csv_files(spark, os.path.join(tempfile.mkdtemp(), "nothing-here"))
