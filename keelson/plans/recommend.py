@@ -23,7 +23,7 @@ import os
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.functions import casefold_key, lower_key
@@ -76,13 +76,20 @@ def save_interactions(pairs: DataFrame, table: str) -> DataFrame:
     """Replace the content of ``table``, a catalog table stored as CSV, by ``pairs``; returns the saved rows.
 
     A new table gets a folder of its own under the checkpoint folder. It is listed
-    in the catalog only once its first rows are written.
+    in the catalog only once its first rows are written. Cells other than 0 and 1
+    are counted while the rows are written; if there are any, this fails, and
+    :func:`binary_matrix_check` lists them from the saved table.
     """
     spark = pairs.sparkSession
+    assert_columns(pairs, ["customer_id", "product_id", "purchased"], "purchase pairs")
+    seen = Observation()
+    watched = pairs.observe(seen, F.count_if(_not_binary()).alias("faulty"))
     if spark.catalog.tableExists(table):
-        pairs.write.insertInto(table, overwrite=True)
+        watched.write.insertInto(table, overwrite=True)
     else:
-        pairs.write.format("csv").options(**CSV_OPTIONS).option("path", scratch_path(spark, "interactions")).saveAsTable(table)
+        watched.write.format("csv").options(**CSV_OPTIONS).option("path", scratch_path(spark, "interactions")).saveAsTable(table)
+    if seen.get["faulty"]:
+        raise DataCheckError(f"{seen.get['faulty']} of the purchase pairs saved in {table} hold a cell other than 0 or 1")
     return spark.table(table)
 
 
@@ -171,12 +178,19 @@ WHERE customer_id IS NOT NULL GROUP BY 1, 2 HAVING max(purchased) = 1
 """
 
 
+def _not_binary() -> Column:
+    return F.col("purchased").isNull() | ~F.col("purchased").isin(0, 1)
+
+
 def binary_matrix_check(spark: SparkSession, source: str | RetailTables, interactions: DataFrame | None = None) -> DataFrame:
-    """Rows whose ``purchased`` is neither 0 nor 1; fails on missing columns."""
-    pairs = _pairs(spark, source, interactions)
+    """Rows whose ``purchased`` is neither 0 nor 1; fails on missing columns.
+
+    Reads the saved pairs of ``source``, which are built first where there are
+    none, unless ``interactions`` are given.
+    """
+    pairs = interactions_reuse_or_build(spark, source) if interactions is None else interactions
     assert_columns(pairs, ["customer_id", "product_id", "purchased"], "purchase pairs")
-    bad = F.col("purchased").isNull() | ~F.col("purchased").isin(0, 1)
-    return pairs.where(bad).select("customer_id", "product_id", F.col("purchased").cast("int").alias("purchased"))
+    return pairs.where(_not_binary()).select("customer_id", "product_id", F.col("purchased").cast("int").alias("purchased"))
 
 
 BINARY_MATRIX_CHECK_SQL = f"""
@@ -187,7 +201,7 @@ SELECT customer_id, product_id, CAST(purchased AS INTEGER) AS purchased FROM i W
 
 def assert_binary(pairs: DataFrame) -> None:
     assert_columns(pairs, ["customer_id", "product_id", "purchased"], "purchase pairs")
-    bad = pairs.where(F.col("purchased").isNull() | ~F.col("purchased").isin(0, 1)).limit(1).collect()
+    bad = pairs.where(_not_binary()).limit(1).collect()
     if bad:
         raise DataCheckError(f"purchase pairs hold a cell other than 0 or 1: {bad[0].asDict()}")
 

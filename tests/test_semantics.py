@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from decimal import Decimal
 
 import pytest
@@ -191,3 +192,12 @@ def test_binary_check_lists_bad_cells(spark):
     assert sorted((r.customer_id, r.purchased) for r in bad) == [(1, 2), (2, None)]
     with pytest.raises(DataCheckError):
         recommend.binary_matrix_check(spark, None, pairs.drop("purchased"))
+
+
+def test_faulty_cells_are_found_while_pairs_are_saved(spark):
+    table = f"pairs_{uuid.uuid4().hex[:8]}"
+    pairs = spark.createDataFrame([(1, 1, "rope", 1), (1, 2, "buoy", 2), (2, 1, "rope", None)], "customer_id long, product_id long, product_name string, purchased int")
+    with pytest.raises(DataCheckError, match="^2 of"):
+        recommend.save_interactions(pairs, table)
+    assert {tuple(r) for r in recommend.binary_matrix_check(spark, None, spark.table(table)).collect()} == {(1, 2, 2), (2, 1, None)}
+    assert recommend.save_interactions(pairs.where("purchased = 1"), table).count() == 1
