@@ -5,8 +5,8 @@ five words. A window is a run of as many shingles as a benchmark item has. Only
 windows that hold at least one shingle of the benchmark can resemble an item, so
 these alone get a 64-bit SimHash, in which every shingle counts as often as it
 occurs. Fingerprints within a Hamming radius must nearly agree in one of a few
-blocks; items are stored under all block values that near, so one equality join
-finds every fingerprint within the radius. What it finds is then compared
+blocks; each window is looked up under all block values that near, so one equality
+join finds every fingerprint within the radius. What it finds is then compared
 exactly, by the weighted Jaccard coefficient of the shingles.
 """
 
@@ -44,8 +44,10 @@ def simhash(shingles: str) -> Column:
     )
 
 
-def _block(fingerprint: str, number: int) -> Column:
-    return F.shiftrightunsigned(F.col(fingerprint), number * BLOCK_BITS).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))
+def _blocks(fingerprint: str) -> Column:
+    """One row per block of a fingerprint: ``block``, its number, and ``value``."""
+    value = lambda number: F.shiftrightunsigned(F.col(fingerprint), number * BLOCK_BITS).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))
+    return F.posexplode(F.array(*map(value, range(BLOCKS)))).alias("block", "value")
 
 
 def _near_values() -> list[int]:
@@ -84,14 +86,15 @@ def _alike(docs: DataFrame, benchmark: DataFrame, doc_id: str, text: str, item_i
 
     found = bound(shingle_hashes(F.col("text")), lambda x: F.transform("begins", lambda b: window(x, b)))
     windows = rows.join(begins, (F.col("mark") == F.col("own_mark")) & F.col("doc_id").eqNullSafe(F.col("own_id")))
-    windows = windows.select("doc_id", "mark", F.inline(found)).distinct().withColumn("print", simhash("found"))
-
-    keyed = windows.select("*", F.posexplode(F.array(*[_block("print", i) for i in range(BLOCKS)])).alias("block", "value"))
-    near = F.explode(F.array(*map(F.lit, _near_values())))
-    stored = items.select("*", F.posexplode(F.array(*[_block("item_print", i) for i in range(BLOCKS)])).alias("block", "own"))
-    stored = stored.select("*", near.alias("flip")).withColumn("value", F.col("own").bitwiseXOR(F.col("flip"))).drop("own", "flip")
-    distance = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print")))
-    met = keyed.join(shared(stored), ["length", "block", "value"]).withColumn("distance", distance).where(F.col("distance") <= RADIUS)
+    windows = settled(windows.select("doc_id", "mark", F.inline(found)).distinct().withColumn("print", simhash("found")))
+
+    # Fingerprints alone meet by their blocks; the shingles come in for what is within the radius.
+    own = windows.select("length", "print").distinct().select("*", _blocks("print"))
+    own = own.withColumn("value", F.explode(F.transform(F.array(*map(F.lit, _near_values())), lambda flip: F.col("value").bitwiseXOR(flip))))
+    stored = items.select("length", "item_print").distinct().select("*", _blocks("item_print"))
+    near = own.join(shared(stored), ["length", "block", "value"]).withColumn("distance", F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))))
+    near = near.where(F.col("distance") <= RADIUS).select("length", "print", "item_print", "distance").distinct()
+    met = windows.join(near, ["length", "print"]).join(shared(items), ["length", "item_print"])
     return met.withColumn("similarity", weighted_similarity("found", "item")).where(F.col("similarity") >= THRESHOLD)
 
 
