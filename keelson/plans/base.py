@@ -5,8 +5,8 @@
   results that only depend on the set of lines;
 * valid lines: lines of current orders whose status is exactly one of the
   valid statuses (``paid``, ``confirmed`` by default);
-* sales lines: valid lines with a readable placed date and quantity, rolled
-  up from variant to product.
+* monthly sales: units of valid lines with a readable placed date and quantity,
+  summed per variant and month, then rolled up from variant to product.
 
 Statuses are matched exactly: ``'PAID'`` and ``'paid '`` are other statuses,
 as they are in the raw data. The reports over all statuses and the models over
@@ -101,28 +101,24 @@ def lines_with_product(lines: DataFrame, t: RetailTables) -> DataFrame:
     return lines.join(variants_dim(t), lines.product_variant_id == F.col("variant_id")).drop("variant_id")
 
 
-def sales_lines(t: RetailTables, statuses: Sequence[str] = VALID_STATUSES) -> DataFrame:
-    """Valid lines with product, parsed order date, month and units.
+def dated_lines(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``month`` and ``quantity`` as numbers; those whose date or quantity does not read are dropped."""
+    month = F.trunc(F.to_date(parse_order_timestamp("placed_at")), "month")
+    parsed = lines.select("id", "product_variant_id", month.alias("month"), parse_decimal_text("quantity", 18, 3).alias("quantity"))
+    return parsed.where(F.col("month").isNotNull() & F.col("quantity").isNotNull())
 
-    Lines whose date or quantity does not read are dropped.
+
+def monthly_sales(t: RetailTables, statuses: Sequence[str] = VALID_STATUSES) -> DataFrame:
+    """``product_id, month, quantity, lines``: units and lines of each variant and month, by product.
+
+    Lines are summed per variant before its product is looked up. A variant on a
+    large share of all lines so brings one row a month to that join.
     """
 
     def build() -> DataFrame:
-        lines = lines_with_product(valid_lines(t, statuses), t)
-        parsed = lines.select(
-            F.col("id").alias("order_item_id"),
-            "order_id",
-            "product_variant_id",
-            "product_id",
-            "customer_id",
-            "status",
-            parse_order_timestamp("placed_at").alias("order_date"),
-            parse_decimal_text("quantity", 18, 3).alias("quantity"),
-        )
-        return parsed.where(F.col("order_date").isNotNull() & F.col("quantity").isNotNull()).withColumn(
-            "month", F.trunc(F.to_date("order_date"), "month")
+        sums = dated_lines(valid_lines(t, statuses)).groupBy("product_variant_id", "month").agg(
+            F.sum("quantity").alias("quantity"), F.count("id").alias("lines")
         )
+        return lines_with_product(sums, t).select("product_id", "month", "quantity", "lines")
 
-    if tuple(statuses) != VALID_STATUSES:
-        return build()
-    return t.derived("sales_lines", build)
+    return t.derived(f"monthly_sales:{','.join(statuses)}", build)

@@ -18,7 +18,7 @@ from keelson.functions import strip_ws
 from keelson.operators.checks import DataCheckError
 from keelson.operators.sizing import bounded_broadcast
 from keelson.plans import sqltext as q
-from keelson.plans.base import DIMENSION_BROADCAST_ROWS, VALID_STATUSES, products_dim, sales_lines
+from keelson.plans.base import DIMENSION_BROADCAST_ROWS, VALID_STATUSES, monthly_sales, products_dim
 from keelson.plans.demand import moving_average_backtest_all_products
 from keelson.session import checkpoint_root
 from keelson.sources.tables import RetailTables
@@ -96,11 +96,11 @@ def category_rollup_units(spark: SparkSession, source: str | RetailTables) -> Da
     tree = bounded_broadcast(
         resolve_tree(t.categories).select("category_id", "root_id", "root_name"), DIMENSION_BROADCAST_ROWS
     )
-    lines = sales_lines(t, VALID_STATUSES).join(products_dim(t), F.col("product_id") == F.col("p_id"))
+    sales = monthly_sales(t, VALID_STATUSES).join(products_dim(t), F.col("product_id") == F.col("p_id"))
     return (
-        lines.join(tree, "category_id")
+        sales.join(tree, "category_id")
         .groupBy("root_id", "root_name")
-        .agg(F.sum("quantity").cast("decimal(38,3)").alias("units"), F.count("order_item_id").alias("lines"))
+        .agg(F.sum("quantity").cast("decimal(38,3)").alias("units"), F.sum("lines").alias("lines"))
     )
 
 

@@ -32,8 +32,8 @@ from keelson.plans import sqltext as q
 from keelson.plans.base import (
     DIMENSION_BROADCAST_ROWS,
     VALID_STATUSES,
+    monthly_sales,
     products_dim,
-    sales_lines,
     valid_lines,
 )
 from keelson.session import checkpoint_root
@@ -398,12 +398,11 @@ def monthly_demand_all_products(
 ) -> DataFrame:
     """Units per product and month, each product zero-filled between its own first and last sale.
 
-    Lines are aggregated to ``(product_id, month)`` with a partial aggregate
-    before the shuffle, so a product on a large share of all lines sends one
-    row per month and partition.
+    A product on a large share of all lines is summed before any shuffle by
+    variant or product, see :func:`keelson.plans.base.monthly_sales`.
     """
     t = RetailTables.of(spark, source)
-    sums = sales_lines(t, statuses).groupBy("product_id", "month").agg(F.sum("quantity").alias("actual"))
+    sums = monthly_sales(t, statuses).groupBy("product_id", "month").agg(F.sum("quantity").alias("actual"))
     return fill_months(sums, ["product_id"])
 
 
@@ -507,10 +506,9 @@ def category_monthly_units(
 ) -> DataFrame:
     """Units and distinct lines per product category and month on valid current orders."""
     t = RetailTables.of(spark, source)
-    lines = sales_lines(t, statuses).join(products_dim(t), F.col("product_id") == F.col("p_id"))
-    return lines.groupBy("category_id", "month").agg(
-        F.sum("quantity").cast("decimal(38,3)").alias("units"),
-        F.count("order_item_id").alias("lines"),
+    sales = monthly_sales(t, statuses).join(products_dim(t), F.col("product_id") == F.col("p_id"))
+    return sales.groupBy("category_id", "month").agg(
+        F.sum("quantity").cast("decimal(38,3)").alias("units"), F.sum("lines").alias("lines")
     )
 
 

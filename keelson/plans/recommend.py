@@ -54,14 +54,14 @@ RANK_DIGITS = 12
 def build_interactions(t: RetailTables, statuses: Sequence[str] = VALID_STATUSES) -> DataFrame:
     """Distinct purchase pairs of valid current orders with the product name.
 
-    Fails when ``product_variants`` or ``products`` repeat an id. Pairs are
-    de-duplicated on the two ids (a hash aggregate with map-side combine)
-    before the names are attached by a broadcast join.
+    Fails when ``product_variants`` or ``products`` repeat an id. Lines are
+    reduced to distinct customers and variants before products are looked up, so
+    a variant on very many lines brings each customer once.
     """
     assert_unique(t.product_variants, "id", "product_variants.id")
     assert_unique(t.products, "id", "products.id")
-    lines = lines_with_product(valid_lines(t, statuses, distinct=False), t)
-    pairs = lines.select("customer_id", "product_id").distinct()
+    bought = valid_lines(t, statuses, distinct=False).select("customer_id", "product_variant_id").distinct()
+    pairs = lines_with_product(bought, t).select("customer_id", "product_id").distinct()
     names = products_dim(t).select(F.col("p_id").alias("product_id"), "product_name")
     return pairs.join(names, "product_id").select(
         "customer_id", "product_id", "product_name", F.lit(1).cast("int").alias("purchased")

@@ -7,15 +7,17 @@ import random
 
 from pyspark.sql import functions as F
 
+from keelson.functions import parse_decimal_text, parse_order_timestamp
 from keelson.plans import demand
-from keelson.plans.base import sales_lines
+from keelson.plans.base import lines_with_product, valid_lines
 from keelson.sources.tables import RetailTables
 
 
 def test_gap_filling_keeps_totals(spark, sf001):
     t = RetailTables.of(spark, sf001)
     filled = demand.monthly_demand_all_products(spark, t).groupBy("product_id").agg(F.sum("actual").alias("a"))
-    raw = sales_lines(t).groupBy("product_id").agg(F.sum("quantity").cast("double").alias("q"))
+    lines = lines_with_product(valid_lines(t), t).where(parse_order_timestamp("placed_at").isNotNull())
+    raw = lines.withColumn("quantity", parse_decimal_text("quantity", 18, 3)).dropna(subset=["quantity"]).groupBy("product_id").agg(F.sum("quantity").cast("double").alias("q"))
     mismatches = filled.join(raw, "product_id", "full").where(
         F.col("a").isNull() | F.col("q").isNull() | (F.abs(F.col("a") - F.col("q")) > 1e-6)
     )
