@@ -1,9 +1,8 @@
-"""The most similar items of every item, without counting every pair of items.
+"""Which pairs of items can matter for the most similar items of every item.
 
 Two items are as similar as the cosine of their 0/1 basket vectors,
 ``together / sqrt(n_a * n_b)``, where ``n`` is the number of baskets that hold an
-item. Large baskets hold most pairs, yet tell least about any of them, so most
-pairs within them need not be looked at:
+item. Large baskets hold most pairs, yet tell least about any of them:
 
 1. The baskets of each item are counted by class of size. Its smallest baskets
    suggest a few neighbours, whose exact similarities give a floor: the last
@@ -11,13 +10,10 @@ pairs within them need not be looked at:
 2. An item held by ``n`` baskets can spare its largest ones, as long as they are
    fewer than ``floor ** 2 * n``: a neighbour met in none of the others stays
    below the floor.
-3. Pairs are counted in every basket, except between two items that can both spare
-   it. Where the count, plus all that may lie in spared baskets, reaches neither
-   item's floor, the pair is dropped. What is left is counted in the spared
-   baskets too, so every similarity returned is exact.
+3. Pairs are listed in every basket, except between two items that can both spare it.
 
-All baskets take the same path. A basket's pairs are dealt over several keys in
-proportion to its size, so no task holds all pairs of a large one.
+:func:`counted_pairs` lists these pairs one by one, for tables small enough to shuffle
+them. The lists themselves come from :func:`most_similar`, which shuffles no pairs.
 """
 
 from __future__ import annotations
@@ -25,16 +21,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keelson.operators.cooccurrence import most_similar
 from keelson.session import checkpoint_root
 
+__all__ = ["counted_pairs", "most_similar"]
+
 # Baskets per item that suggest neighbours, and how many of these are compared exactly.
 SEED_BASKETS = 16
 GUESSES = 8
 # Items of a basket that share a key when its pairs are formed.
 PART_ITEMS = 1000
-# Float noise must not put a neighbour below its own floor, nor split ties.
+# Float noise must not put a neighbour below its own floor.
 SLACK = 1e-9
-RANK_DIGITS = 12
 
 
 def _size_classes(sized: DataFrame) -> DataFrame:
@@ -98,31 +96,3 @@ def counted_pairs(cells: DataFrame, basket: str, item: str, top_n: int) -> tuple
         F.least("x.item", "y.item").alias("a"), F.greatest("x.item", "y.item").alias("b")
     ).agg(F.count("*").alias("together"))
     return profiles, marked, pairs
-
-
-def most_similar(cells: DataFrame, basket: str, item: str, top_n: int) -> DataFrame:
-    """``item, other, similarity``: the ``top_n`` others most similar to each item, equal ones by the smaller id.
-
-    ``cells`` holds distinct, non-null ``(basket, item)`` rows. Items that share no
-    basket are not similar, so an item can have fewer than ``top_n`` rows, or none.
-    """
-    profiles, marked, pairs = counted_pairs(cells, basket, item, top_n)
-    side = lambda name: profiles.select(F.col("item").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in ("n", "floor", "spares")])
-    norm = F.sqrt(F.col("n_a") * F.col("n_b"))
-    unseen = F.least("spares_a", "spares_b")
-    hopeful = pairs.join(side("a"), "a").join(side("b"), "b").where((F.col("together") + unseen) / norm >= F.least("floor_a", "floor_b")).checkpoint()
-
-    spared = marked.where("spare").select("basket", "item")
-    more = hopeful.where(unseen > 0).select("a", "b").join(spared.withColumnRenamed("item", "a"), "a")
-    more = more.join(spared.withColumnRenamed("item", "b"), ["b", "basket"]).select("a", "b", F.lit(1).alias("together"))
-    keys = ["a", "b", "n_a", "n_b", "floor_a", "floor_b"]
-    exact = hopeful.join(more.groupBy("a", "b").agg(F.sum("together").alias("more")), ["a", "b"], "left").select(
-        *keys, ((F.col("together") + F.coalesce("more", F.lit(0))) / norm).alias("similarity")
-    )
-    both = F.inline(F.array(
-        F.struct(F.col("a").alias("item"), F.col("b").alias("other"), F.col("floor_a").alias("floor")),
-        F.struct(F.col("b").alias("item"), F.col("a").alias("other"), F.col("floor_b").alias("floor")),
-    ))
-    order = Window.partitionBy("item").orderBy(F.round("similarity", RANK_DIGITS).desc(), "other")
-    ranked = exact.select("similarity", both).where("similarity >= floor").withColumn("place", F.row_number().over(order))
-    return ranked.where(F.col("place") <= top_n).select("item", "other", "similarity")

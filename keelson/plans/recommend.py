@@ -28,8 +28,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions import casefold_key, lower_key
 from keelson.operators.checks import DataCheckError, assert_columns, assert_unique
-from keelson.operators.cooccurrence import cooccurrence_counts
-from keelson.operators.neighbours import most_similar
+from keelson.operators.cooccurrence import cooccurrence_counts, most_similar
 from keelson.operators.sizing import bounded_broadcast
 from keelson.plans import sqltext as q
 from keelson.plans.base import (
@@ -511,13 +510,13 @@ def similar_products_all(
 def top_neighbours(cells: DataFrame, top_n: int = TOP_N) -> DataFrame:
     """``target_id, rank, product_id, similarity`` from stored, distinct buyer cells.
 
-    Pairs of products that can reach neither one's list are never counted, see
-    :mod:`keelson.operators.neighbours`. Targets with fewer than ``top_n``
+    Only the best few of each product are ever shuffled, see
+    :mod:`keelson.operators.cooccurrence`. Targets with fewer than ``top_n``
     positive neighbours are padded from the ``top_n + 1`` lowest bought ids,
     generated per target from a literal array, so the padding is linear in
     the number of products.
     """
-    positive = most_similar(cells, "customer_id", "product_id", top_n).withColumnsRenamed({"item": "product_id", "other": "other_id"})
+    positive = most_similar(cells, "customer_id", "product_id", top_n, checkpointed=True).withColumnsRenamed({"item": "product_id", "other": "other_id"})
     by_target = Window.partitionBy("product_id").orderBy(F.round("similarity", RANK_DIGITS).desc(), F.col("other_id").asc())
     lowest = [r["product_id"] for r in buyer_counts(cells).select("product_id").orderBy("product_id").limit(top_n + 1).collect()]
     targets = buyer_counts(cells).select("product_id")
