@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.functions import parse_decimal_text, parse_order_timestamp
@@ -41,12 +41,15 @@ def lines_distinct(t: RetailTables) -> DataFrame:
 
     The lines are hash-partitioned on ``order_id`` before the de-duplication,
     so the later join to orders on that key needs no second shuffle of the
-    largest table.
+    largest table. Repeats are found by sorting, which that join needs as well;
+    ``distinct`` would hold all lines of a task in two hash tables besides.
     """
 
     def build() -> DataFrame:
-        cols = ["id", "order_id", "product_variant_id", "quantity"]
-        return t.order_items.select(*cols).repartition("order_id").distinct()
+        cols = ["order_id", "id", "product_variant_id", "quantity"]
+        repeat = F.row_number().over(Window.partitionBy(*cols).orderBy("id"))
+        lines = t.order_items.select(*cols).repartition("order_id")
+        return lines.withColumn("_repeat", repeat).where("_repeat = 1").select("id", "order_id", "product_variant_id", "quantity")
 
     return t.derived("lines_distinct", build)
 
@@ -101,11 +104,15 @@ def lines_with_product(lines: DataFrame, t: RetailTables) -> DataFrame:
     return lines.join(variants_dim(t), lines.product_variant_id == F.col("variant_id")).drop("variant_id")
 
 
-def dated_lines(lines: DataFrame) -> DataFrame:
-    """``lines`` with ``month`` and ``quantity`` as numbers; those whose date or quantity does not read are dropped."""
-    month = F.trunc(F.to_date(parse_order_timestamp("placed_at")), "month")
-    parsed = lines.select("id", "product_variant_id", month.alias("month"), parse_decimal_text("quantity", 18, 3).alias("quantity"))
-    return parsed.where(F.col("month").isNotNull() & F.col("quantity").isNotNull())
+def dated_orders(t: RetailTables, statuses: Sequence[str] = VALID_STATUSES) -> DataFrame:
+    """``order_id, customer_id, day`` of valid current orders whose placed date reads.
+
+    Dates are read where the orders are, so once for an order instead of once for
+    each of its lines, and no text is shuffled.
+    """
+    day = F.to_date(parse_order_timestamp("placed_at"))
+    rows = t.store_orders.select("id", "updated_at", "customer_id", day.alias("day"), F.col("status").isin(*statuses).alias("valid"))
+    return current_orders(rows).where("valid and day is not null").select(F.col("id").alias("order_id"), "customer_id", "day")
 
 
 def monthly_sales(t: RetailTables, statuses: Sequence[str] = VALID_STATUSES) -> DataFrame:
@@ -116,7 +123,9 @@ def monthly_sales(t: RetailTables, statuses: Sequence[str] = VALID_STATUSES) ->
     """
 
     def build() -> DataFrame:
-        sums = dated_lines(valid_lines(t, statuses)).groupBy("product_variant_id", "month").agg(
+        months = dated_orders(t, statuses).select("order_id", F.trunc("day", "month").alias("month"))
+        lines = lines_distinct(t).join(months, "order_id").withColumn("quantity", parse_decimal_text("quantity", 18, 3))
+        sums = lines.where("quantity is not null").groupBy("product_variant_id", "month").agg(
             F.sum("quantity").alias("quantity"), F.count("id").alias("lines")
         )
         return lines_with_product(sums, t).select("product_id", "month", "quantity", "lines")
