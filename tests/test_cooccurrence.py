@@ -49,3 +49,18 @@ def test_many_blocks_with_and_without_hints(spark):
             scored = sorted((-round(len(held[a] & held[b]) / math.sqrt(len(held[a]) * len(held[b])), 12), b) for b in near)
             expected |= {(a, b, -score) for score, b in scored[:4]}
         assert {(r.item, r.other, round(r.similarity, 12)) for r in got} == expected
+
+
+def test_tasks_grow_slower_than_the_square_of_blocks(spark):
+    frame = spark.createDataFrame([(item % 7, item) for item in range(200)], SCHEMA)
+    alike = most_similar(frame, "customer", "product", 2, block_items=5)
+    assert cooccurrence_counts(frame, "customer", "product", block_items=5).rdd.getNumPartitions() <= 16 * 16
+    assert {(r.item, r.other) for r in alike.where("item < 2").collect()} == {(0, 7), (0, 14), (1, 8), (1, 15)}
+
+
+def test_purchases_are_shuffled_once_to_find_the_foreseeable_ones(spark, sf001, monkeypatch):
+    asked = []
+    real = offers.bestsellers_beside
+    monkeypatch.setattr(offers, "bestsellers_beside", lambda cells, bought, top_n: asked.append(bought) or real(cells, bought, top_n))
+    offers.recommendation_backtest(spark, sf001)
+    assert "Join" not in asked[0]._jdf.queryExecution().optimizedPlan().toString()
