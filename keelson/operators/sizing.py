@@ -1,4 +1,4 @@
-"""Size-checked broadcasts.
+"""Size-checked broadcasts, and the number of tasks for a sort.
 
 A broadcast copies one side of a join to every executor. That is only safe for
 a side whose size is bounded, so the check here counts its rows before hinting;
@@ -11,6 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Rows that one task sorts: a larger table has more tasks, not larger ones.
+TASK_ROWS = 500_000
+
+
+def tasks_for(df: DataFrame, rows: int = TASK_ROWS) -> int:
+    """Tasks among which ``df`` is dealt so that each gets about ``rows`` rows at most; at least one for each core.
+
+    Adaptive execution joins small partitions until there is one for each core, so
+    without a number of its own a task grows with the table. The rows of a stored
+    table are counted from its files' footers.
+    """
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // rows))
+
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.

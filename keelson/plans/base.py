@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions import parse_decimal_text, parse_order_timestamp
 from keelson.operators.current import current_orders
-from keelson.operators.sizing import bounded_broadcast
+from keelson.operators.sizing import bounded_broadcast, tasks_for
 from keelson.sources.tables import RetailTables
 
 VALID_STATUSES = ("paid", "confirmed")
@@ -36,22 +36,29 @@ def orders_current(t: RetailTables) -> DataFrame:
     return t.derived("orders_current", lambda: current_orders(t.store_orders))
 
 
-def lines_distinct(t: RetailTables) -> DataFrame:
+def line_tasks(t: RetailTables) -> int:
+    """Tasks among which the order lines, and what joins them by order, are dealt."""
+    return tasks_for(t.order_items)
+
+
+def lines_distinct(t: RetailTables, tasks: int | None = None) -> DataFrame:
     """Order lines with exact repeats collapsed (rows equal in id are copies).
 
     The lines are hash-partitioned on ``order_id`` before the de-duplication,
     so the later join to orders on that key needs no second shuffle of the
     largest table. Repeats are found by sorting, which that join needs as well;
     ``distinct`` would hold all lines of a task in two hash tables besides.
+    ``tasks`` is their number (see :func:`line_tasks`); without it, Spark chooses.
     """
 
     def build() -> DataFrame:
         cols = ["order_id", "id", "product_variant_id", "quantity"]
         repeat = F.row_number().over(Window.partitionBy(*cols).orderBy("id"))
-        lines = t.order_items.select(*cols).repartition("order_id")
+        lines = t.order_items.select(*cols)
+        lines = lines.repartition(tasks, "order_id") if tasks else lines.repartition("order_id")
         return lines.withColumn("_repeat", repeat).where("_repeat = 1").select("id", "order_id", "product_variant_id", "quantity")
 
-    return t.derived("lines_distinct", build)
+    return t.derived(f"lines_distinct:{tasks}", build)
 
 
 def lines_any(t: RetailTables) -> DataFrame:
@@ -104,14 +111,16 @@ def lines_with_product(lines: DataFrame, t: RetailTables) -> DataFrame:
     return lines.join(variants_dim(t), lines.product_variant_id == F.col("variant_id")).drop("variant_id")
 
 
-def dated_orders(t: RetailTables, statuses: Sequence[str] = VALID_STATUSES) -> DataFrame:
+def dated_orders(t: RetailTables, statuses: Sequence[str] = VALID_STATUSES, tasks: int | None = None) -> DataFrame:
     """``order_id, customer_id, day`` of valid current orders whose placed date reads.
 
     Dates are read where the orders are, so once for an order instead of once for
-    each of its lines, and no text is shuffled.
+    each of its lines, and no text is shuffled. With the ``tasks`` of the lines,
+    orders meet these without another shuffle.
     """
     day = F.to_date(parse_order_timestamp("placed_at"))
     rows = t.store_orders.select("id", "updated_at", "customer_id", day.alias("day"), F.col("status").isin(*statuses).alias("valid"))
+    rows = rows.repartition(tasks, "id") if tasks else rows
     return current_orders(rows).where("valid and day is not null").select(F.col("id").alias("order_id"), "customer_id", "day")
 
 
@@ -123,8 +132,9 @@ def monthly_sales(t: RetailTables, statuses: Sequence[str] = VALID_STATUSES) ->
     """
 
     def build() -> DataFrame:
-        months = dated_orders(t, statuses).select("order_id", F.trunc("day", "month").alias("month"))
-        lines = lines_distinct(t).join(months, "order_id").withColumn("quantity", parse_decimal_text("quantity", 18, 3))
+        tasks = line_tasks(t)
+        months = dated_orders(t, statuses, tasks).select("order_id", F.trunc("day", "month").alias("month"))
+        lines = lines_distinct(t, tasks).join(months, "order_id").withColumn("quantity", parse_decimal_text("quantity", 18, 3))
         sums = lines.where("quantity is not null").groupBy("product_variant_id", "month").agg(
             F.sum("quantity").alias("quantity"), F.count("id").alias("lines")
         )

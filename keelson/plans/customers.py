@@ -16,6 +16,7 @@ from keelson.operators.sizing import bounded_broadcast
 from keelson.plans.base import (
     DIMENSION_BROADCAST_ROWS,
     lines_any,
+    line_tasks,
     lines_distinct,
     lines_with_product,
     orders_current,
@@ -111,7 +112,8 @@ def cohort_top_category(
         .join(F.broadcast(cohort), "customer_id", "left_semi")
         .select(F.col("id").alias("order_id"))
     )
-    lines = lines_distinct(t).join(orders, "order_id", "left_semi")
+    tasks = line_tasks(t)
+    lines = lines_distinct(t, tasks).join(orders.repartition(tasks, "order_id"), "order_id", "left_semi")
     units = lines_with_product(lines, t).join(products_dim(t), F.col("product_id") == F.col("p_id"))
     categories = t.categories.select(F.col("id").alias("category_id"), F.col("name").alias("category_name"))
     per_category = (
