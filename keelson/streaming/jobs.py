@@ -7,12 +7,11 @@ last committed micro-batch ended.
 
 Exactly-once results come from two mechanisms:
 
-* the CSV ingest writes through Spark's file sink, whose commit log makes
-  every micro-batch land exactly once;
-* the stateful jobs use ``foreachBatch`` with writes that are idempotent per
+* the source records in the checkpoint which files or rows each micro-batch has;
+* all jobs use ``foreachBatch`` with writes that are idempotent per
   batch id: upserts keep the latest row per key (replaying a batch changes
   nothing), and per-batch outputs are written into a partition named by the
-  batch id, skipped when it already exists.
+  batch id, skipped or replaced when it already exists.
 
 No watermark is used: late rows (recorded weeks after the order was placed)
 and older versions are always applied, as the order's ``updated_at`` decides.
@@ -21,6 +20,7 @@ and older versions are always applied, as the order's ``updated_at`` decides.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +37,7 @@ from keelson.operators.upsert import (
 )
 from keelson.operators.sizing import bounded_broadcast
 from keelson.plans.base import DIMENSION_BROADCAST_ROWS, VALID_STATUSES
-from keelson.sources.csv_ingest import ensure_namespace, string_schema
+from keelson.sources.csv_ingest import ensure_namespace, read_raw_csv
 
 
 def _start(stream: DataFrame, checkpoint: str, batch_fn, available_now: bool, name: str) -> StreamingQuery:
@@ -49,21 +49,19 @@ def _start(stream: DataFrame, checkpoint: str, batch_fn, available_now: bool, na
 # ---------------------------------------------------------------- CSV landing folder
 
 
-def csv_file_stream(spark: SparkSession, landing: str, names: Sequence[str], max_files_per_trigger: int = 16) -> DataFrame:
-    """Stream of the CSV files arriving in ``landing``: all-text columns, values as written."""
+BATCH = "_batch"
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
+
+def csv_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 16) -> DataFrame:
+    """Stream of the paths of the CSV files arriving in ``landing``; what is in them is not read."""
     return (
-        spark.readStream.schema(string_schema(list(names)))
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
+        spark.readStream.format("binaryFile")
+        .schema(FILE_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("pathGlobFilter", "*.csv")
-        .option("mode", "FAILFAST")
-        .csv(landing)
-        .na.fill("")
+        .load(landing)
+        .select("path")
     )
 
 
@@ -79,23 +77,31 @@ def ingest_csv_stream(
 ) -> StreamingQuery:
     """Load files arriving in ``landing`` into raw table ``namespace.table``, each file once.
 
-    The file source records processed files in the checkpoint and the file
-    sink commits each micro-batch atomically, so a restart neither loses nor
-    repeats a file. The table is an all-text Parquet table over
-    ``table_location``; reads of it only see committed batches.
+    A stream of CSV rows would read every file in one task, because quoted fields
+    may hold line breaks. So only the files' names are streamed, and each
+    micro-batch reads its files as the other loads do, with many tasks for a large one.
+
+    The source records processed files in the checkpoint, and a micro-batch
+    replaces its own partition of the stored rows, so a restart neither loses nor
+    repeats a file. These rows are a Parquet table over ``table_location``;
+    ``namespace.table`` is a view of it that has the files' columns alone, all text.
     """
     ensure_namespace(spark, namespace)
-    cols = ", ".join(f"`{n}` STRING" for n in names)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{table}` ({cols}) USING parquet LOCATION '{table_location}'")
-    writer = (
-        csv_file_stream(spark, landing, names)
-        .writeStream.queryName(f"ingest_{table}")
-        .format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .option("path", table_location)
+    stored = f"`{namespace}`.`{table}_batches`"
+    cols = ", ".join(f"`{n}`" for n in names)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {stored} ({', '.join(f'`{n}` STRING' for n in names)}, `{BATCH}` BIGINT) "
+        f"USING parquet PARTITIONED BY (`{BATCH}`) LOCATION '{table_location}'"
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    spark.sql(f"CREATE VIEW IF NOT EXISTS `{namespace}`.`{table}` AS SELECT {cols} FROM {stored}")
+
+    def batch_fn(batch: DataFrame, batch_id: int) -> None:
+        files = [read_raw_csv(batch.sparkSession, row["path"], list(names)) for row in batch.collect()]
+        if files:
+            rows = reduce(DataFrame.union, files).withColumn(BATCH, F.lit(batch_id).cast("long"))
+            overwrite_partitions(batch.sparkSession, stored, rows)
+
+    return _start(csv_file_stream(spark, landing), checkpoint, batch_fn, available_now, f"ingest_{table}")
 
 
 # ---------------------------------------------------------------- current orders

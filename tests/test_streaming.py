@@ -121,3 +121,30 @@ def test_purchase_pairs_follow_order_versions(spark):
     run()
     run()
     assert pairs() == [(9, 10), (9, 20)]
+
+
+def test_one_large_csv_file_arrives_through_many_tasks(spark):
+    work, namespace = tempfile.mkdtemp(), f"arrived_{uuid.uuid4().hex[:8]}"
+    landing, stored = os.path.join(work, "landing"), os.path.join(work, "table")
+    os.makedirs(landing)
+    small = {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "1"}
+    before = {k: spark.conf.get(k) for k in small}
+
+    def arrive(name, ids):
+        with open(os.path.join(landing, name), "w") as file:
+            file.write("id,note\n" + "".join(f'{n},"line\nof ""{n}"""\n' for n in ids))
+        jobs.ingest_csv_stream(spark, landing, ["id", "note"], stored, os.path.join(work, "ck"), namespace, "notes").awaitTermination()
+
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        arrive("large.csv", range(10_000))
+        files = [f for _, _, names in os.walk(stored) for f in names if f.startswith("part-") and f.endswith(".parquet")]
+        assert len(files) > 5
+        arrive("later.csv", range(10_000, 10_010))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    rows = spark.table(f"{namespace}.notes")
+    assert rows.columns == ["id", "note"]
+    assert sorted((int(r.id), r.note) for r in rows.collect()) == [(n, f'line\nof "{n}"') for n in range(10_010)]
